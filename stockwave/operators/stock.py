@@ -262,8 +262,11 @@ def reading_outliers(readings: DataFrame, positions: DataFrame, threshold: float
     x = F.col("amount").cast("double")
     stats = history.groupBy("warehouse", "product").agg(
         F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_std"))
+    stats = stats.withColumnsRenamed({"warehouse": "_w", "product": "_p"})
+    # NULL warehouse or product is a group of its own, so match null-safely.
+    same_group = (history["warehouse"].eqNullSafe(stats["_w"]) & history["product"].eqNullSafe(stats["_p"]))
+    joined = history.join(stats, same_group, "inner")
     z = (x - F.col("_mean")) / F.col("_std")
-    joined = history.join(stats, ["warehouse", "product"], "inner")
     return (joined.filter((F.col("_std") > 0) & (F.abs(z) > threshold))
             .select(KEY, "warehouse", "product", "event_time", "amount", z.alias("z")))
 

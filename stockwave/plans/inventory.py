@@ -298,3 +298,17 @@ FROM regs JOIN p ON regs.position_id = p.position_id AND regs.event_time = p.eve
 DISTINCT_PRODUCTS_EXACT_SQL = """
 SELECT warehouse, COUNT(DISTINCT product) AS approx_products FROM stock_positions GROUP BY warehouse
 """
+
+READING_OUTLIERS_SQL = """
+WITH h AS (
+  SELECT r.position_id, p.warehouse, p.product, r.event_time, r.amount
+  FROM stock_readings r JOIN stock_positions p ON r.position_id = p.position_id WHERE r.amount IS NOT NULL
+), s AS (
+  SELECT warehouse, product, AVG(CAST(amount AS DOUBLE)) AS m, STDDEV_POP(CAST(amount AS DOUBLE)) AS sd
+  FROM h GROUP BY warehouse, product
+)
+SELECT h.position_id, h.warehouse, h.product, h.event_time, h.amount,
+       (CAST(h.amount AS DOUBLE) - s.m) / s.sd AS z
+FROM h JOIN s ON h.warehouse IS NOT DISTINCT FROM s.warehouse AND h.product IS NOT DISTINCT FROM s.product
+WHERE s.sd > 0 AND ABS((CAST(h.amount AS DOUBLE) - s.m) / s.sd) > 4
+"""

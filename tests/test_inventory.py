@@ -37,3 +37,44 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reading_outliers(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(inv.reading_outliers_job(spark, data_dir), data_dir, inv.READING_OUTLIERS_SQL, rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_distinct_products_within_bounds(spark, request, which):
+    from conftest import duck, rows_of_duck, rows_of_spark
+    data_dir = request.getfixturevalue(which)
+    got = {r[0]: r[1] for r in rows_of_spark(inv.distinct_products_approx_job(spark, data_dir))}
+    _, exact = rows_of_duck(duck(data_dir), inv.DISTINCT_PRODUCTS_EXACT_SQL)
+    assert len(got) == len(exact)
+    for w, n in exact:
+        assert got[w] == n if n < 100 else abs(got[w] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_amount_quantiles_within_rank_bounds(spark, request, which):
+    import math
+    from collections import defaultdict
+    from conftest import duck, rows_of_spark
+    data_dir = request.getfixturevalue(which)
+    groups = defaultdict(list)
+    for w, p, a in duck(data_dir).sql(
+            "SELECT p.warehouse, p.product, CAST(r.amount AS DOUBLE) FROM stock_readings r "
+            "JOIN stock_positions p ON r.position_id = p.position_id WHERE r.amount IS NOT NULL").fetchall():
+        groups[(w, p)].append(a)
+    got = rows_of_spark(inv.amount_quantiles_approx_job(spark, data_dir))
+    assert len(got) == len(groups)
+    for w, p, n, *qs in got:
+        vals = sorted(groups[(w, p)])
+        assert n == len(vals)
+        for q, v in zip([0.5, 0.9, 0.99], qs):
+            at_most = sum(1 for x in vals if x <= v)
+            below = sum(1 for x in vals if x < v)
+            # Ties: some value equal to v may take any rank from below+1 to at_most.
+            assert below <= math.ceil((q + 0.01) * n) and at_most >= math.floor((q - 0.01) * n), \
+                (w, p, q, v, below, at_most, n)
