@@ -137,12 +137,27 @@ def position_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(ops.position_history(_positions(spark, data_dir)), "position_history")
 
 
+def current_stock_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest readings kept by merging weekly arrival batches into a stored table."""
+    from stockwave.operators.merge import LatestReadingsTable, arrival_batches
+    from stockwave.session import new_run_path
+    readings = _readings(spark, data_dir)
+    table = LatestReadingsTable(spark, new_run_path(spark, "current_stock_merge"))
+    table.apply(readings, arrival_batches(readings))
+    return table.read()
+
+
 # --- Results stated in SQL over the same tables -----------------------------
 
 LATEST_EVENT_TIME_SQL = """
 SELECT position_id, MAX(event_time) AS event_time FROM stock_readings GROUP BY position_id
 """
 
+CURRENT_STOCK_MERGE_SQL = """
+SELECT position_id, amount, event_time FROM stock_readings
+QUALIFY RANK() OVER (PARTITION BY position_id ORDER BY event_time DESC NULLS LAST) = 1
+"""
+
 LATEST_AMOUNT_SQL = """
 SELECT position_id, amount FROM stock_readings
 QUALIFY RANK() OVER (PARTITION BY position_id ORDER BY event_time DESC NULLS LAST) = 1

@@ -78,3 +78,25 @@ def test_amount_quantiles_within_rank_bounds(spark, request, which):
             # Ties: some value equal to v may take any rank from below+1 to at_most.
             assert below <= math.ceil((q + 0.01) * n) and at_most >= math.floor((q - 0.01) * n), \
                 (w, p, q, v, below, at_most, n)
+
+
+def test_merge_resumes_after_stop(spark, odd):
+    from stockwave.operators.merge import LatestReadingsTable, arrival_batches
+    from stockwave.session import new_run_path
+    from stockwave.sources.tables import read_table
+    readings = read_table(spark, odd, "stock_readings")
+    bounds = arrival_batches(readings)
+    root = new_run_path(spark, "merge-test")
+    table = LatestReadingsTable(spark, root)
+    assert table.apply(readings, bounds, stop_after=3) == 3
+    again = LatestReadingsTable(spark, root)
+    assert again.last_committed() == 3
+    assert again.apply(readings, bounds) == len(bounds) - 1
+    assert_matches_sql(again.read(), odd, inv.CURRENT_STOCK_MERGE_SQL)
+    # After batch 3 the table equals the full computation over readings received so far.
+    from conftest import assert_same_rows, rows_of_spark
+    from pyspark.sql import functions as F
+    from stockwave.operators.merge import merge_latest
+    upto = readings.filter(F.col("received_at") < F.lit(bounds[3][1]))
+    want = merge_latest(again.read(-1), upto)
+    assert_same_rows(rows_of_spark(again.read(3)), rows_of_spark(want))
