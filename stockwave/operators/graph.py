@@ -84,14 +84,21 @@ def retweet_nodes(retweets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                   max_iter: int = 300) -> DataFrame:
     """PageRank where each retweet passes credit from the subscriber to the user.
 
     Repeated rows and rows of different messages add edge weight; self
     retweets are not edges.  Nodes without out-edges spread their rank
-    evenly.  Power iteration stops when the L1 change of a round is below
-    ``tol``.  Returns (user_id, rank) summing to 1.
+    evenly over all nodes.  Power iteration stops when no rank changes by
+    more than ``tol`` relative to itself.  Returns (user_id, rank) summing
+    to 1.
+
+    Each round is one pass over the ranks: a node sends p x rank along its
+    out-edges (edges are stored partitioned by source) and keeps its own old
+    rank, and one aggregation by node yields the new rank next to the old.
+    The round is checkpointed, which cuts the lineage, and the change and
+    the dangling mass for the next round are read from the checkpoint.
     """
     n_part = _partitions(retweets)
     links = (retweets.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != F.col("user_id")))
@@ -102,30 +109,30 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-11
         links.join(out_weight, "src", "inner")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .repartition(n_part, "src"))
-    nodes = _checkpointed(
-        retweet_nodes(retweets)
-        .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .repartition(n_part, "id"))
-    n = nodes.count()
+    nodes = (retweet_nodes(retweets)
+             .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
+             .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
+    ranks = _checkpointed(nodes.repartition(n_part, "id"))
+    n = ranks.count()
     if n == 0:
-        return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
-    ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
-    dangling_mass = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        return ranks.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = ranks.filter("dangling").count() / n
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        contrib = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "inner")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        sent = ranks.join(edges, ranks["id"] == edges["src"], "left").select(F.explode(F.array(
+            F.struct(F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"),
+                     F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling")),
+            F.struct(F.col("id"), F.lit(0.0).alias("c"), F.col("rank").alias("old"), F.col("dangling"))))
+            .alias("m"))
         new = _checkpointed(
-            nodes.join(contrib, "id", "left")
+            sent.filter(F.col("m.id").isNotNull()).select("m.*")
+            .groupBy("id").agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
             .select("id", "dangling",
-                    (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n)))
-                    .alias("rank")))
-        stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id", "inner")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"))
-                 .first())
-        ranks = new
+                    (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling_mass / n))).alias("rank"), "old"))
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
+        ranks = new.drop("old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
