@@ -57,3 +57,48 @@ def feed_current_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ingest_feed(read_table(spark, data_dir, "reading_feed"), root)
     result = feed_current_stock(out["readings"], read_table(spark, data_dir, "stock_positions"))
     return save_table(result, "feed_current_stock", f"{root}/current_stock")
+
+
+# --- Results stated in SQL over the same tables -----------------------------
+
+FEED_CLASSIFIED_CTE = r"""
+WITH f AS (
+  SELECT feed_file, line_no, line, string_split(line, ',') AS parts FROM reading_feed WHERE line_no <> 1
+), t AS (
+  SELECT *, trim(parts[1], ' ' || chr(9)) AS id_s, trim(parts[2], ' ' || chr(9)) AS amount_s,
+         trim(parts[3], ' ' || chr(9)) AS time_s
+  FROM f
+), p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(id_s, '-?[0-9]+') THEN TRY_CAST(id_s AS BIGINT) END AS position_id,
+    CASE WHEN regexp_full_match(amount_s, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(amount_s AS DECIMAL(18, 2)) END
+      AS amount,
+    CASE WHEN regexp_full_match(time_s, '-?[0-9]+') THEN TRY_CAST(time_s AS BIGINT) END AS epoch
+  FROM t
+), c AS (
+  SELECT feed_file, line_no, line, position_id, amount, epoch,
+    CASE WHEN trim(line, ' ' || chr(9)) = '' THEN 'empty_line'
+         WHEN len(parts) <> 3 THEN 'field_count'
+         WHEN position_id IS NULL THEN 'bad_position_id'
+         WHEN amount IS NULL THEN 'bad_amount'
+         WHEN epoch IS NULL THEN 'bad_event_time'
+         WHEN epoch < 946684800 OR epoch >= 4102444800 THEN 'event_time_out_of_range'
+    END AS reason
+  FROM p
+), valid AS (
+  SELECT feed_file, line_no, position_id, amount, to_timestamp(epoch) AS event_time FROM c WHERE reason IS NULL
+)
+"""
+
+STOCK_FEED_INGEST_SQL = FEED_CLASSIFIED_CTE + "SELECT * FROM valid"
+
+STOCK_FEED_QUARANTINE_SQL = FEED_CLASSIFIED_CTE + "SELECT feed_file, line_no, line, reason FROM c WHERE reason IS NOT NULL"
+
+FEED_CURRENT_STOCK_SQL = FEED_CLASSIFIED_CTE + """
+, latest AS (
+  SELECT position_id, amount, event_time FROM valid
+  QUALIFY RANK() OVER (PARTITION BY position_id ORDER BY event_time DESC NULLS LAST) = 1
+)
+SELECT l.position_id, s.warehouse, s.product, l.amount, l.event_time
+FROM latest l JOIN stock_positions s ON l.position_id = s.position_id
+"""

@@ -125,3 +125,17 @@ def test_feed_odd_lines(spark):
     assert classified[3] == "empty_line"
     assert classified[4] == "field_count" and classified[5] == "field_count"
     assert classified[12] == "bad_position_id"
+
+
+FEED_CASES = [
+    (fj.stock_feed_ingest_job, fj.STOCK_FEED_INGEST_SQL),
+    (fj.stock_feed_quarantine_job, fj.STOCK_FEED_QUARANTINE_SQL),
+    (fj.feed_current_stock_job, fj.FEED_CURRENT_STOCK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEED_CASES, ids=[c[0].__name__ for c in FEED_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feed_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
