@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.session import work_dir
+from pyspark.sql import Observation
+
+from stockwave.session import new_run_path, work_dir
 
 
 def _partitions(df: DataFrame) -> int:
@@ -84,7 +86,7 @@ def retweet_nodes(retweets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                   max_iter: int = 300) -> DataFrame:
     """PageRank where each retweet passes credit from the subscriber to the user.
 
@@ -97,8 +99,9 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-10
     Each round is one pass over the ranks: a node sends p x rank along its
     out-edges (edges are stored partitioned by source) and keeps its own old
     rank, and one aggregation by node yields the new rank next to the old.
-    The round is checkpointed, which cuts the lineage, and the change and
-    the dangling mass for the next round are read from the checkpoint.
+    Each round is written as a table under the work folder, which cuts the
+    lineage; the change and the dangling mass for the next round are
+    observed during that write.
     """
     n_part = _partitions(retweets)
     links = (retweets.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != F.col("user_id")))
@@ -119,22 +122,31 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-10
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.filter("dangling").count() / n
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    spark = retweets.sparkSession
+    root = new_run_path(spark, "pagerank")
+    for i in range(max_iter):
         sent = ranks.join(edges, ranks["id"] == edges["src"], "left").select(F.explode(F.array(
             F.struct(F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"),
                      F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling")),
             F.struct(F.col("id"), F.lit(0.0).alias("c"), F.col("rank").alias("old"), F.col("dangling"))))
             .alias("m"))
-        new = _checkpointed(
-            sent.filter(F.col("m.id").isNotNull()).select("m.*")
-            .groupBy("id").agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
-            .select("id", "dangling",
-                    (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling_mass / n))).alias("rank"), "old"))
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm")).first()
-        ranks = new.drop("old")
-        dangling_mass = stats["dm"] or 0.0
-        if stats["delta"] < tol:
+        new = (sent.filter(F.col("m.id").isNotNull()).select("m.*")
+               .groupBy("id").agg(F.sum("c").alias("c"), F.max("old").alias("old"),
+                                  F.max("dangling").alias("dangling"))
+               .select("id", "dangling",
+                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling_mass / n))).alias("rank"),
+                       F.col("old")))
+        # The round's largest relative change and next dangling mass are gathered
+        # while the round is written: one job per round.
+        stats = Observation(f"pagerank_round_{i}")
+        path = f"{root}/round={i}"
+        (new.observe(stats, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                     F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"))
+         .drop("old").write.parquet(path))
+        ranks = spark.read.parquet(path)
+        measured = stats.get
+        dangling_mass = measured["dm"] or 0.0
+        if measured["delta"] < tol:
             break
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
