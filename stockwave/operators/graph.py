@@ -1,8 +1,8 @@
 """Iterative graph jobs over the retweet edges, as rounds of joins and aggregates.
 
-Every round's result is checkpointed to the shared work folder, so the
-lineage stays one round long and a lost executor recomputes at most one
-round.  The driver only sees one or two numbers per round (emptiness, a
+Every round's result is written as a table under the shared work folder,
+so the lineage stays one round long and a lost executor recomputes at most
+one round.  The driver only sees one or two numbers per round (emptiness, a
 convergence measure), never the data.
 """
 
@@ -13,57 +13,66 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Observation
 
-from stockwave.session import new_run_path, work_dir
+from stockwave.session import new_run_path
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _write_round(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
+    """Write one round as a table, gathering ``metrics`` (name -> aggregate) in the same job.
+
+    Reading the round back from files cuts the lineage, so later rounds may
+    refer to it more than once without the plan growing.
+    """
+    observed = Observation(path.rsplit("/", 1)[-1])
+    if metrics:
+        df = df.observe(observed, *[expr.alias(name) for name, expr in metrics.items()])
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path), (observed.get if metrics else {})
 
 
 def cascade_reach(authors: DataFrame, retweets: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Users reached by each message's cascade with the fewest hops from an author.
 
     A breadth-first search run for all messages at once: the frontier of
-    (message, user) pairs at hop h joins the message's edges, and pairs
-    already reached are removed with an anti-join.  Edges are de-duplicated
-    and partitioned by (message, source) once, so each round only moves the
-    frontier.  Returns (message_id, user_id, hop), roots at hop 0.
+    (message, user) pairs at hop h joins the message's de-duplicated edges,
+    and pairs already reached are removed with an anti-join.  Each level is
+    written as a table whose row count is observed in the same job; the
+    search stops at the first empty level.  Joins are left to adaptive
+    execution, which broadcasts a small frontier or splits a user with a
+    huge share of a message's edges.  Returns (message_id, user_id, hop),
+    roots at hop 0.
     """
-    n = _partitions(retweets)
-    edges = _checkpointed(
+    spark = retweets.sparkSession
+    root = new_run_path(spark, "cascade_reach")
+    edges, _ = _write_round(
         retweets.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != F.col("user_id")))
         .select("message_id", F.col("user_id").alias("src"), F.col("subscriber_id").alias("user_id"))
-        .distinct()
-        .repartition(n, "message_id", "src"))
-    reached = _checkpointed(
+        .distinct(), f"{root}/edges")
+    level, _ = _write_round(
         authors.select("message_id", F.col("author_id").alias("user_id")).distinct()
-        .withColumn("hop", F.lit(0)))
-    levels = [reached]
-    frontier = reached
+        .withColumn("hop", F.lit(0)), f"{root}/hop=0")
+    levels = [level]
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
         seen = levels[0].select("message_id", "user_id")
-        for level in levels[1:]:
-            seen = seen.unionByName(level.select("message_id", "user_id"))
-        step = (frontier.select("message_id", F.col("user_id").alias("src"))
+        for done in levels[1:]:
+            seen = seen.unionByName(done.select("message_id", "user_id"))
+        step = (level.select("message_id", F.col("user_id").alias("src"))
                 .join(edges, ["message_id", "src"], "inner")
                 .select("message_id", "user_id").distinct()
                 .join(seen, ["message_id", "user_id"], "left_anti")
                 .withColumn("hop", F.lit(hop)))
-        step = _checkpointed(step)
-        if step.isEmpty():
+        level, measured = _write_round(step, f"{root}/hop={hop}", rows=F.count(F.lit(1)))
+        if not measured["rows"]:
             break
-        levels.append(step)
-        frontier = step
+        levels.append(level)
     out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
+    for done in levels[1:]:
+        out = out.unionByName(done)
     return out.select("message_id", "user_id", F.col("hop").cast("int"))
 
 
@@ -96,55 +105,44 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     more than ``tol`` relative to itself.  Returns (user_id, rank) summing
     to 1.
 
-    Each round is one pass over the ranks: a node sends p x rank along its
-    out-edges (edges are stored partitioned by source) and keeps its own old
-    rank, and one aggregation by node yields the new rank next to the old.
-    Each round is written as a table under the work folder, which cuts the
-    lineage; the change and the dangling mass for the next round are
-    observed during that write.
+    Each round joins the weighted edges to the ranks (an inner join, so
+    adaptive execution can broadcast the ranks or split a user with a huge
+    out-degree), sums the contributions per node and writes the new ranks
+    as a table; the round's largest change and the dangling mass for the
+    next round are observed during that write, so a round is one job and
+    the lineage never grows.
     """
-    n_part = _partitions(retweets)
+    spark = retweets.sparkSession
+    root = new_run_path(spark, "pagerank")
     links = (retweets.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != F.col("user_id")))
              .groupBy(F.col("subscriber_id").alias("src"), F.col("user_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("w")))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = _checkpointed(
-        links.join(out_weight, "src", "inner")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition(n_part, "src"))
+    edges, _ = _write_round(links.join(out_weight, "src", "inner")
+                            .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), f"{root}/edges")
     nodes = (retweet_nodes(retweets)
              .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
              .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    ranks = _checkpointed(nodes.repartition(n_part, "id"))
-    n = ranks.count()
+    ranks, counted = _write_round(nodes, f"{root}/nodes", n=F.count(F.lit(1)),
+                                  d=F.count(F.when(F.col("dangling"), 1)))
+    n = counted["n"]
     if n == 0:
         return ranks.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = ranks.filter("dangling").count() / n
+    dangling_mass = counted["d"] / n
     base = (1.0 - damping) / n
-    spark = retweets.sparkSession
-    root = new_run_path(spark, "pagerank")
     for i in range(max_iter):
-        sent = ranks.join(edges, ranks["id"] == edges["src"], "left").select(F.explode(F.array(
-            F.struct(F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"),
-                     F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling")),
-            F.struct(F.col("id"), F.lit(0.0).alias("c"), F.col("rank").alias("old"), F.col("dangling"))))
-            .alias("m"))
-        new = (sent.filter(F.col("m.id").isNotNull()).select("m.*")
-               .groupBy("id").agg(F.sum("c").alias("c"), F.max("old").alias("old"),
-                                  F.max("dangling").alias("dangling"))
-               .select("id", "dangling",
-                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling_mass / n))).alias("rank"),
-                       F.col("old")))
-        # The round's largest relative change and next dangling mass are gathered
-        # while the round is written: one job per round.
-        stats = Observation(f"pagerank_round_{i}")
-        path = f"{root}/round={i}"
-        (new.observe(stats, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                     F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"))
-         .drop("old").write.parquet(path))
-        ranks = spark.read.parquet(path)
-        measured = stats.get
+        contrib = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "inner")
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        new = ranks.join(contrib, "id", "left").select(
+            "id", "dangling",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
+            F.col("rank").alias("old"))
+        ranks, measured = _write_round(
+            new, f"{root}/round={i}",
+            delta=F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            dm=F.sum(F.when(F.col("dangling"), F.col("rank"))))
+        ranks = ranks.drop("old")
         dangling_mass = measured["dm"] or 0.0
         if measured["delta"] < tol:
             break
@@ -180,14 +178,16 @@ def retweet_components(retweets: DataFrame, max_rounds: int = 100) -> DataFrame:
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     contract every component to a star around its smallest id in a
     logarithmic number of rounds; each round is two aggregations and two
-    joins.  Returns (user_id, component_id) with the smallest id of the
+    joins, written as a table, and rounds stop when the edge set no longer
+    changes.  Returns (user_id, component_id) with the smallest id of the
     component; isolated users are their own component.
     """
-    edges = _checkpointed(_canonical(
+    root = new_run_path(retweets.sparkSession, "components")
+    edges, _ = _write_round(_canonical(
         retweets.filter(F.col("subscriber_id").isNotNull())
-        .select(F.col("user_id").alias("a"), F.col("subscriber_id").alias("b"))))
-    for _ in range(max_rounds):
-        new = _checkpointed(_small_star(_large_star(edges)))
+        .select(F.col("user_id").alias("a"), F.col("subscriber_id").alias("b"))), f"{root}/round=0")
+    for i in range(1, max_rounds + 1):
+        new, _ = _write_round(_small_star(_large_star(edges)), f"{root}/round={i}")
         changed = (new.join(edges, ["hi", "lo"], "left_anti").limit(1).count() > 0
                    or edges.join(new, ["hi", "lo"], "left_anti").limit(1).count() > 0)
         edges = new
