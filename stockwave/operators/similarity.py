@@ -11,13 +11,11 @@ Jaccard index over the whole shingle sets.  No pair is capped or sampled.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.functions.text import normalize_text, word_shingles
-from stockwave.session import work_dir
+from stockwave.session import new_run_path, save_table
 
 
 def normalized_texts(texts: DataFrame) -> DataFrame:
@@ -38,12 +36,11 @@ def message_text_duplicates(texts: DataFrame) -> DataFrame:
 def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, shingle_size: int = 3) -> DataFrame:
     """Pairs of distinct normalised texts with shingle Jaccard at least ``threshold``."""
     spark = texts.sparkSession
-    work_dir(spark)
-    docs = (normalized_texts(texts).select("normalized_text").distinct()
-            .withColumn("doc", F.monotonically_increasing_id())
-            .withColumn("sh", word_shingles("normalized_text", shingle_size))
-            .withColumn("len", F.size("sh")))
-    docs = docs.checkpoint(eager=True)
+    # Ids from monotonically_increasing_id are fixed by writing the texts once.
+    docs = save_table(normalized_texts(texts).select("normalized_text").distinct()
+                      .withColumn("doc", F.monotonically_increasing_id())
+                      .withColumn("sh", word_shingles("normalized_text", shingle_size))
+                      .withColumn("len", F.size("sh")), "near_duplicate_docs", new_run_path(spark, "near_dup"))
     tokens = docs.select("doc", "len", F.explode("sh").alias("s"))
     freq = tokens.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
     prefix_len = (F.col("len") - F.ceil(F.col("len") * F.lit(threshold)) + 1).cast("int")
@@ -67,8 +64,3 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, shingle_size:
                           / F.size(F.array_union("sa", "sb")).cast("double")))
     kept = scored.filter(F.col("similarity") >= F.lit(threshold))
     return kept.select(F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "similarity")
-
-
-def _prefix_length(n: int, threshold: float) -> int:
-    """Prefix length used above, for reference in tests."""
-    return n - math.ceil(n * threshold) + 1

@@ -44,6 +44,12 @@ def stock_feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(fd.quarantined_lines(classified), "feed_quarantine")
 
 
+def feed_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw feed file: lines read (header included), valid and quarantined data lines."""
+    feed = read_table(spark, data_dir, "reading_feed")
+    return fd.feed_report(feed, fd.classify_feed(feed))
+
+
 def feed_current_stock(readings: DataFrame, positions: DataFrame) -> DataFrame:
     """Latest feed readings per position (ties kept) with every registration."""
     latest = latest_rows(readings.select("position_id", "amount", "event_time"), "position_id")
@@ -102,3 +108,11 @@ FEED_CURRENT_STOCK_SQL = FEED_CLASSIFIED_CTE + """
 SELECT l.position_id, s.warehouse, s.product, l.amount, l.event_time
 FROM latest l JOIN stock_positions s ON l.position_id = s.position_id
 """
+
+FEED_FILE_REPORT_SQL = FEED_CLASSIFIED_CTE + """
+SELECT r.feed_file, r.lines_read, COALESCE(s.valid, 0) AS valid, COALESCE(s.rejected, 0) AS rejected
+FROM (SELECT feed_file, COUNT(*) AS lines_read FROM reading_feed GROUP BY feed_file) r
+LEFT JOIN (SELECT feed_file, COUNT(*) FILTER (WHERE reason IS NULL) AS valid,
+                  COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM c GROUP BY feed_file) s
+  ON r.feed_file = s.feed_file
+"""

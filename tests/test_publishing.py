@@ -131,6 +131,7 @@ FEED_CASES = [
     (fj.stock_feed_ingest_job, fj.STOCK_FEED_INGEST_SQL),
     (fj.stock_feed_quarantine_job, fj.STOCK_FEED_QUARANTINE_SQL),
     (fj.feed_current_stock_job, fj.FEED_CURRENT_STOCK_SQL),
+    (fj.feed_file_report_job, fj.FEED_FILE_REPORT_SQL),
 ]
 
 
