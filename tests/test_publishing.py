@@ -140,3 +140,16 @@ FEED_CASES = [
 def test_feed_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_csv_refuses_existing_folder_and_reads_declared_schema(spark, sf001):
+    from stockwave.sources import csv as csv_io
+    readings = spark.read.parquet(os.path.join(sf001, "stock_readings.parquet"))
+    path = tempfile.mkdtemp(prefix="csv-") + "/readings"
+    csv_io.write_readings_csv(readings, path)
+    with pytest.raises(Exception):
+        csv_io.write_readings_csv(readings, path)
+    typed = csv_io.read_readings_csv(spark, path)
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "decimal(18,2)", "timestamp"]
+    want = readings.select("position_id", "amount", "event_time")
+    assert typed.exceptAll(want).count() == 0 and want.exceptAll(typed).count() == 0

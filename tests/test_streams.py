@@ -98,3 +98,24 @@ def test_stock_current_survives_restart(spark, odd):
     stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root), 0, half))
     stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root), half + 1))
     assert_matches_sql(sts.read_stock_stream_current(spark, root), odd, sj.STOCK_STREAM_CURRENT_SQL)
+
+
+def test_trending_survives_restart(spark, odd):
+    root = new_run_path(spark, "restart-trending")
+    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", f"{root}/landing", dt.timedelta(days=7))
+    half = len(bf.bounds) // 2
+    stop_all(drive(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root), 0, half))
+    stop_all(drive(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root), half + 1))
+    rts.flush_open_windows(spark, bf.landing, root)
+    got = rows_of_spark(rts.read_trending_messages_stream(spark, root))
+    keys = [(r[0], r[1]) for r in got]
+    assert len(keys) == len(set(keys))
+    rows = duck(odd).sql("""
+        SELECT timezone('UTC', date_trunc('hour', timezone('UTC', retweeted_at))) AS w, message_id,
+               COUNT(*) FILTER (WHERE received_at <= retweeted_at + INTERVAL 30 MINUTE), COUNT(*)
+        FROM retweets GROUP BY 1, 2""").fetchall()
+    want = {(w.astimezone(dt.timezone.utc).replace(tzinfo=None), m): (a, b) for w, m, a, b in rows}
+    for w, m, n in got:
+        on_time, total = want[(w, m)]
+        assert on_time <= n <= total
+    assert all(k in set(keys) for k, (a, _) in want.items() if a > 0)
