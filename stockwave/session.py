@@ -14,14 +14,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that suit these jobs at scale: adaptive execution re-plans joins
-# from runtime sizes (broadcasting only sides measured below the threshold),
-# coalesces small shuffle partitions and splits skewed ones.
+# Settings that suit these jobs at scale.  Adaptive execution re-plans joins
+# from runtime sizes (broadcasting only sides measured below
+# spark.sql.autoBroadcastJoinThreshold), splits skewed shuffle partitions
+# and coalesces small ones toward the advisory size, so the initial shuffle
+# partition count can be set high (about input bytes / 128 MB) without
+# producing tiny tasks.  Scans split files into 256 MB partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
