@@ -173,3 +173,36 @@ def second_wave_author_counts(authors: DataFrame, retweets: DataFrame) -> DataFr
     return onward.groupBy("author_id", "message_id").agg(
         F.sum(F.col("paths") * F.col("retweets")).alias("second_wave_retweets"),
         F.count(F.lit(1)).alias("via_users"))
+
+
+def time_to_kth_retweet(retweets: DataFrame, ks: tuple[int, ...] = (10, 100)) -> DataFrame:
+    """Seconds from each message's first retweet to its k-th retweet (by time), per k.
+
+    Only the first max(ks) rows per message are ranked, and the partial
+    row-number limit keeps at most that many per message in every map task,
+    so a viral message never sorts all of its rows in one task.  Rows with
+    equal times are ordered by user, subscriber and arrival to make the
+    choice deterministic; NULL when a message has fewer than k rows.
+    """
+    order = [F.col("retweeted_at").asc(), F.col("user_id").asc(), F.col("subscriber_id").asc_nulls_first(),
+             F.col("received_at").asc()]
+    ranked = top_k_rows(retweets.select("message_id", "retweeted_at", "user_id", "subscriber_id", "received_at"),
+                        ["message_id"], order, max(ks), rank_col="_n")
+    first = F.min("retweeted_at")
+    aggs = [F.count(F.lit(1)).alias("retweets_ranked")]
+    for k in ks:
+        at_k = F.max(F.when(F.col("_n") == k, F.col("retweeted_at")))
+        aggs.append(((F.unix_micros(at_k) - F.unix_micros(first)) / F.lit(1_000_000)).alias(f"seconds_to_{k}"))
+    return ranked.groupBy("message_id").agg(first.alias("first_retweeted_at"), *aggs).drop("retweets_ranked")
+
+
+def author_wave_ratio(authors: DataFrame, retweets: DataFrame) -> DataFrame:
+    """Per author over all their messages: first-wave retweets, second-wave paths and their ratio."""
+    first = wave_counts(authors, retweets, 1)[1].groupBy("user_id").agg(
+        F.sum("number_retweets").alias("first_wave_retweets"))
+    second = second_wave_author_counts(authors, retweets).groupBy(F.col("author_id").alias("user_id")).agg(
+        F.sum("second_wave_retweets").alias("second_wave_retweets"))
+    joined = first.join(second, "user_id", "left").fillna(0, ["second_wave_retweets"])
+    return joined.select(F.col("user_id").alias("author_id"), "first_wave_retweets", "second_wave_retweets",
+                         F.try_divide(F.col("second_wave_retweets").cast("double"),
+                                      F.col("first_wave_retweets").cast("double")).alias("amplification"))

@@ -287,3 +287,19 @@ def position_history(positions: DataFrame) -> DataFrame:
             .select(KEY, "warehouse", "product",
                     F.col("event_time").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
+
+
+def position_reading_gaps(readings: DataFrame) -> DataFrame:
+    """Longest silence of each position: the widest gap between consecutive reading times.
+
+    Built on the same skew-safe consecutive-point pairing as reading_deltas.
+    One row per position with at least two distinct reading times:
+    position_id, gap_start, gap_end, gap_seconds (ties: the earliest gap).
+    """
+    pairs = reading_deltas(readings).filter(F.col("prev_event_time").isNotNull())
+    gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
+    widest = pairs.groupBy(KEY).agg(F.max_by(F.struct("prev_event_time", "event_time"),
+                                             F.struct(gap, -F.unix_micros("prev_event_time"))).alias("g"),
+                                    F.max(gap).alias("_gap_us"))
+    return widest.select(KEY, F.col("g.prev_event_time").alias("gap_start"), F.col("g.event_time").alias("gap_end"),
+                         (F.col("_gap_us") / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"))

@@ -7,6 +7,7 @@ tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwave.operators import cascade as cas
 from stockwave.operators import retweet_stats as rs
@@ -32,7 +33,6 @@ def union_waves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_first_wave_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-wave edges with the constant wave label appended."""
-    from pyspark.sql import functions as F
     return first_wave_job(spark, data_dir).withColumn("wave", F.lit("FIRST"))
 
 
@@ -51,7 +51,6 @@ def enrich_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _board(spark: SparkSession, data_dir: str, waves: tuple[int, ...]) -> DataFrame:
     """Leaderboard of the given waves, reading the tables with their stored schemas."""
-    from pyspark.sql import functions as F
     authors = _t(spark, data_dir, "tweet_authors", declared=False)
     retweets = _t(spark, data_dir, "retweets", declared=False)
     counts = cas.wave_counts(authors, retweets, max(waves))
@@ -96,6 +95,14 @@ def second_wave_author_counts_job(spark: SparkSession, data_dir: str) -> DataFra
     return cas.second_wave_author_counts(_t(spark, data_dir, "tweet_authors"), _t(spark, data_dir, "retweets"))
 
 
+def time_to_kth_retweet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cas.time_to_kth_retweet(_t(spark, data_dir, "retweets"))
+
+
+def author_wave_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cas.author_wave_ratio(_t(spark, data_dir, "tweet_authors"), _t(spark, data_dir, "retweets"))
+
+
 def message_retweet_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.message_retweet_totals(_t(spark, data_dir, "retweets"))
 
@@ -319,3 +326,28 @@ UNION ALL SELECT 'retweets_unknown_user',
 DISTINCT_REACH_EXACT_SQL = """
 SELECT message_id, COUNT(DISTINCT subscriber_id) AS approx_retweeters FROM retweets GROUP BY message_id
 """
+
+TIME_TO_KTH_RETWEET_SQL = """
+WITH r AS (
+  SELECT message_id, retweeted_at,
+         ROW_NUMBER() OVER (PARTITION BY message_id ORDER BY retweeted_at, user_id, subscriber_id NULLS FIRST,
+                            received_at) AS n
+  FROM retweets
+)
+SELECT message_id, MIN(retweeted_at) AS first_retweeted_at,
+       (epoch_us(MAX(retweeted_at) FILTER (WHERE n = 10)) - epoch_us(MIN(retweeted_at))) / 1e6 AS seconds_to_10,
+       (epoch_us(MAX(retweeted_at) FILTER (WHERE n = 100)) - epoch_us(MIN(retweeted_at))) / 1e6 AS seconds_to_100
+FROM r GROUP BY message_id
+"""
+
+AUTHOR_WAVE_RATIO_SQL = WAVES_CTE + """
+, f AS (SELECT user_id, SUM(number_retweets) AS first_wave_retweets FROM counts WHERE wave = 'FIRST' GROUP BY 1),
+s AS (
+  SELECT f1.user_id, COUNT(r.subscriber_id) AS second_wave_retweets
+  FROM hop1 f1 JOIN retweets r ON r.user_id = f1.subscriber_id AND r.message_id = f1.message_id GROUP BY 1
+)
+SELECT f.user_id AS author_id, f.first_wave_retweets, COALESCE(s.second_wave_retweets, 0) AS second_wave_retweets,
+       CASE WHEN f.first_wave_retweets = 0 THEN NULL
+            ELSE CAST(COALESCE(s.second_wave_retweets, 0) AS DOUBLE) / f.first_wave_retweets END AS amplification
+FROM f LEFT JOIN s ON f.user_id = s.user_id
+"""

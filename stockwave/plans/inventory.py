@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwave.operators import stock as ops
-from stockwave.session import save_table
+from stockwave.operators.merge import LatestReadingsTable, arrival_batches
+from stockwave.session import new_run_path, save_table
 from stockwave.sources.tables import read_table
 
 
@@ -139,14 +140,16 @@ def position_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_stock_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest readings kept by merging weekly arrival batches into a stored table."""
-    from stockwave.operators.merge import LatestReadingsTable, arrival_batches
-    from stockwave.session import new_run_path
     readings = _readings(spark, data_dir)
     table = LatestReadingsTable(spark, new_run_path(spark, "current_stock_merge"))
     table.apply(readings, arrival_batches(readings))
     return table.read()
 
 
+def position_reading_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.position_reading_gaps(_readings(spark, data_dir))
+
+
 # --- Results stated in SQL over the same tables -----------------------------
 
 LATEST_EVENT_TIME_SQL = """
@@ -327,3 +330,18 @@ SELECT h.position_id, h.warehouse, h.product, h.event_time, h.amount,
 FROM h JOIN s ON h.warehouse IS NOT DISTINCT FROM s.warehouse AND h.product IS NOT DISTINCT FROM s.product
 WHERE s.sd > 0 AND ABS((CAST(h.amount AS DOUBLE) - s.m) / s.sd) > 4
 """
+
+POSITION_READING_GAPS_SQL = """
+WITH pts AS (
+  SELECT DISTINCT position_id, event_time FROM stock_readings
+  WHERE position_id IS NOT NULL AND event_time IS NOT NULL
+), g AS (
+  SELECT position_id, LAG(event_time) OVER (PARTITION BY position_id ORDER BY event_time) AS gap_start,
+         event_time AS gap_end FROM pts
+)
+SELECT position_id, gap_start, gap_end,
+       CAST((epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS BIGINT) AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY position_id ORDER BY epoch_us(gap_end) - epoch_us(gap_start) DESC,
+                           gap_start) = 1
+"""

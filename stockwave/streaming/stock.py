@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwave.operators.latest import latest_rows
 from stockwave.schemas import AMOUNT, STOCK_READINGS
+from stockwave.session import path_exists
 from stockwave.streaming.sinks import partial_sink, read_partials
 
 
@@ -26,7 +28,6 @@ _LATEST = T.StructType([
 
 def _latest_partial(batch: DataFrame) -> DataFrame:
     """Per position in one batch: readings, latest time and the amounts at it."""
-    from stockwave.operators.latest import latest_rows
     valid = batch.filter(F.col("position_id").isNotNull())
     counts = valid.groupBy("position_id").agg(F.count(F.lit(1)).alias("n"))
     latest = (latest_rows(valid.select("position_id", "event_time", "amount"), "position_id")
@@ -50,7 +51,6 @@ def start_stock_stream_current(spark: SparkSession, landing: str, root: str) ->
 
 def read_stock_stream_current(spark: SparkSession, root: str) -> DataFrame:
     parts = read_partials(spark, f"{root}/latest", _LATEST)
-    from pyspark.sql import Window
     best = Window.partitionBy("position_id")
     ranked = parts.withColumn("_best", F.max("t").over(best))
     at_latest = F.when(F.col("_best").isNull() | (F.col("t") == F.col("_best")), F.col("amounts"))
@@ -98,7 +98,6 @@ _WINDOW_SCHEMA = ("warehouse string, product string, window_start timestamp, rea
 
 
 def read_stock_stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
-    from stockwave.session import path_exists
     out = spark.createDataFrame([], _WINDOW_SCHEMA)
     for p in (f"{root}/closed", f"{root}/flushed"):
         if path_exists(spark, p):

@@ -23,6 +23,8 @@ CASES = [
     (cj.top_messages_per_author_job, cj.TOP_MESSAGES_PER_AUTHOR_SQL),
     (cj.second_wave_author_counts_job, cj.SECOND_WAVE_AUTHOR_COUNTS_SQL),
     (cj.message_retweet_totals_job, cj.MESSAGE_RETWEET_TOTALS_SQL),
+    (cj.time_to_kth_retweet_job, cj.TIME_TO_KTH_RETWEET_SQL),
+    (cj.author_wave_ratio_job, cj.AUTHOR_WAVE_RATIO_SQL),
     (cj.retweet_hourly_counts_job, cj.RETWEET_HOURLY_COUNTS_SQL),
     (cj.retweet_degree_histogram_job, cj.RETWEET_DEGREE_HISTOGRAM_SQL),
     (cj.user_activity_summary_job, cj.USER_ACTIVITY_SUMMARY_SQL),

@@ -29,6 +29,7 @@ CASES = [
     (inv.reading_lateness_job, inv.READING_LATENESS_SQL),
     (inv.readings_compact_job, inv.READINGS_COMPACT_SQL),
     (inv.position_history_job, inv.POSITION_HISTORY_SQL),
+    (inv.position_reading_gaps_job, inv.POSITION_READING_GAPS_SQL),
 ]
 
 
