@@ -6,7 +6,9 @@ shingles globally from rare to common; two sets with Jaccard at least t
 must share one of the first |x| - ceil(t |x|) + 1 shingles of each set.
 Candidate pairs come from an equi-join on those prefix shingles, which are
 rare by construction, and every candidate is then verified with its exact
-Jaccard index over the whole shingle sets.  No pair is capped or sampled.
+Jaccard index over the whole shingle sets.  Candidates are also cut by
+the length filter and the positional filter (Xiao et al., 2008), both
+exact.  No pair is capped or sampled.
 """
 
 from __future__ import annotations
@@ -48,13 +50,18 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, shingle_size:
     prefixes = (tokens.join(freq, "s", "inner")
                 .withColumn("pos", F.row_number().over(ordered))
                 .filter(F.col("pos") <= prefix_len)
-                .select("s", "doc", "len"))
-    a = prefixes.select("s", F.col("doc").alias("doc_a"), F.col("len").alias("len_a"))
-    b = prefixes.select("s", F.col("doc").alias("doc_b"), F.col("len").alias("len_b"))
+                .select("s", "doc", "len", "pos"))
+    a = prefixes.select("s", F.col("doc").alias("doc_a"), F.col("len").alias("len_a"), F.col("pos").alias("pos_a"))
+    b = prefixes.select("s", F.col("doc").alias("doc_b"), F.col("len").alias("len_b"), F.col("pos").alias("pos_b"))
+    # Positional filter: at the first shared shingle (positions i, j) the overlap is at
+    # most 1 + min(|a| - i, |b| - j); Jaccard >= t needs overlap >= t / (1 + t) * (|a| + |b|).
+    needed = F.ceil(F.lit(threshold / (1.0 + threshold)) * (F.col("len_a") + F.col("len_b")) - F.lit(1e-9))
+    reachable = F.lit(1) + F.least(F.col("len_a") - F.col("pos_a"), F.col("len_b") - F.col("pos_b"))
     candidates = (a.join(b, "s", "inner")
                   .filter(F.col("doc_a") < F.col("doc_b"))
                   .filter((F.col("len_b") >= F.lit(threshold) * F.col("len_a"))
                           & (F.col("len_a") >= F.lit(threshold) * F.col("len_b")))
+                  .filter(reachable >= needed)
                   .select("doc_a", "doc_b").distinct())
     left = docs.select(F.col("doc").alias("doc_a"), F.col("normalized_text").alias("ta"), F.col("sh").alias("sa"))
     right = docs.select(F.col("doc").alias("doc_b"), F.col("normalized_text").alias("tb"), F.col("sh").alias("sb"))
