@@ -6,15 +6,17 @@ greatest event time received so far, ties and repeats kept: an older
 reading changes nothing, an equal time adds a row, a newer time replaces
 the position's rows.  That is ``latest_rows(table UNION ALL batch)``.
 
-Each batch's result is committed as version ``v=<batch>``; Spark's
-``_SUCCESS`` marker is the commit.  A rerun finds the last committed
-version and resumes with the next batch, so every batch is applied exactly
-once, and a half-written version of a failed run is simply rewritten.
+Each batch's result is written as a new attempt folder of version
+``v=<batch>``; Spark's ``_SUCCESS`` marker commits it.  A rerun finds the
+last committed version and resumes with the next batch, so every batch is
+applied exactly once; an attempt cut short by a failure has no marker, is
+never read, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 
 from stockwave.operators.latest import latest_rows
 from stockwave.schemas import AMOUNT
-from stockwave.session import path_exists
+from stockwave.session import committed_folders
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("position_id", T.LongType()),
@@ -62,9 +64,13 @@ class LatestReadingsTable:
     def version_path(self, k: int) -> str:
         return f"{self.root}/v={k}"
 
+    def _committed(self, k: int) -> str | None:
+        attempts = committed_folders(self.spark, f"{self.version_path(k)}/attempt=*")
+        return attempts[0] if attempts else None
+
     def last_committed(self) -> int:
         k = -1
-        while path_exists(self.spark, f"{self.version_path(k + 1)}/_SUCCESS"):
+        while self._committed(k + 1):
             k += 1
         return k
 
@@ -72,7 +78,7 @@ class LatestReadingsTable:
         k = self.last_committed() if k is None else k
         if k < 0:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(self.version_path(k))
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(self._committed(k))
 
     def apply(self, readings: DataFrame, bounds: list[tuple], stop_after: int | None = None) -> int:
         """Apply every batch after the last committed one; returns the last committed batch."""
@@ -82,6 +88,6 @@ class LatestReadingsTable:
             start, end = bounds[k + 1]
             batch = readings.filter((arrival >= F.lit(start)) & (arrival < F.lit(end)))
             merged = merge_latest(self.read(k), batch)
-            merged.write.mode("overwrite").parquet(self.version_path(k + 1))
+            merged.write.mode("errorifexists").parquet(f"{self.version_path(k + 1)}/attempt={uuid.uuid4().hex}")
             k += 1
         return k

@@ -1,29 +1,47 @@
-"""Exactly-once table sinks for micro-batch results.
-
-``partial_sink`` writes each micro-batch's result to its own ``batch_id=N``
-folder, replacing that folder if the batch is re-run after a failure.  With
-the source offsets in the checkpoint, every batch id always covers the same
-rows, so a restart neither loses nor double counts: the table is the union
-of the batch folders, compacted by the reader.
+"""Exactly-once table sinks for micro-batch results, without deleting anything.
+
+``partial_sink`` writes each micro-batch's result into a fresh attempt
+folder ``batch_id=N/attempt=<id>``; Spark's ``_SUCCESS`` marker commits it.
+A batch that already has a committed attempt (the query stopped after
+writing but before recording the batch) is not written again, and an
+attempt cut short by a failure has no marker and is ignored by readers.
+With the source offsets in the checkpoint, every batch id always covers the
+same rows, so a restart neither loses nor double counts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from stockwave.session import committed_folders, path_exists
 
-from stockwave.session import path_exists
+
+def committed_attempts(spark: SparkSession, root: str, batch: str = "*") -> list[str]:
+    """Committed attempt folders under ``root``, at most one per batch id."""
+    chosen: dict[str, str] = {}
+    for folder in committed_folders(spark, f"{root}/batch_id={batch}/attempt=*"):
+        chosen.setdefault(folder.rsplit("/attempt=", 1)[0], folder)
+    return sorted(chosen.values())
 
 
 def partial_sink(root: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        if committed_attempts(spark, root, str(batch_id)):
+            return
+        transform(batch).write.mode("errorifexists").parquet(
+            f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
-def read_partials(spark, root: str, schema) -> DataFrame:
+def read_partials(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed batch results of a partial sink (empty with ``schema`` before any)."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(root)
+    folders = committed_attempts(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -119,3 +119,18 @@ def test_trending_survives_restart(spark, odd):
         on_time, total = want[(w, m)]
         assert on_time <= n <= total
     assert all(k in set(keys) for k, (a, _) in want.items() if a > 0)
+
+
+def test_partial_sink_is_idempotent_and_ignores_cut_attempts(spark):
+    from stockwave.streaming.sinks import committed_attempts, partial_sink, read_partials
+    root = new_run_path(spark, "sink-test")
+    batch = spark.createDataFrame([(1, 2), (1, 3)], "k bigint, v bigint")
+    write = partial_sink(root, lambda b: b.groupBy("k").agg(F.sum("v").alias("v")))
+    write(batch, 0)
+    write(batch, 0)  # the same batch again, as after a restart
+    assert len(committed_attempts(spark, root)) == 1
+    # An attempt cut short by a failure: files but no commit marker.
+    batch.write.parquet(f"{root}/batch_id=1/attempt=cut")
+    os.remove(f"{root}/batch_id=1/attempt=cut/_SUCCESS".replace("file:", ""))
+    got = read_partials(spark, root, "k bigint, v bigint").collect()
+    assert [(r.k, r.v) for r in got] == [(1, 5)]
