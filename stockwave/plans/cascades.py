@@ -68,10 +68,12 @@ def retweet_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_wave_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten (author, message) pairs by direct retweets, with names and text."""
     return _board(spark, data_dir, (1,))
 
 
 def second_wave_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten (first-wave retweeter, message) pairs by onward retweets, with names and text."""
     return _board(spark, data_dir, (2,))
 
 

@@ -52,14 +52,17 @@ def amount_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest reading per warehouse and product over the whole history."""
     return amount_stats_job(spark, data_dir).select("warehouse", "product", "max_amount")
 
 
 def min_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest reading per warehouse and product over the whole history."""
     return amount_stats_job(spark, data_dir).select("warehouse", "product", "min_amount")
 
 
 def avg_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reading per warehouse and product over the whole history."""
     return amount_stats_job(spark, data_dir).select("warehouse", "product", "avg_amount")
 
 

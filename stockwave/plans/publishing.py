@@ -49,6 +49,7 @@ def publish_retweet_datasets(tables: dict[str, DataFrame], root: str) -> DataFra
 
 
 def publish_retweet_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four cascade tables published as separate Avro datasets, rows counted on read-back."""
     tables = {name: read_table(spark, data_dir, name, declared=False) for name in CASCADE_TABLES}
     return publish_retweet_datasets(tables, new_run_path(spark, "published"))
 
@@ -85,6 +86,7 @@ def csv_roundtrip(readings: DataFrame, path: str) -> DataFrame:
 
 
 def csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings written as CSV with a header and read back with inferred column types."""
     return csv_roundtrip(read_table(spark, data_dir, "stock_readings"), new_run_path(spark, "readings_csv"))
 
 

@@ -27,18 +27,21 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, name: str) -> tupl
 
 
 def retweet_stream_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running retweets, distinct retweeters and first/last retweet time per message, as a stream."""
     bf, root = _backfill(spark, data_dir, "retweets", "retweet_stream_counts")
     stop_all(drive(bf, lambda: rts.start_retweet_stream_counts(spark, bf.landing, root)))
     return rts.read_retweet_stream_counts(spark, root)
 
 
 def retweet_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered retweet rows removed as they arrive; each distinct row written once."""
     bf, root = _backfill(spark, data_dir, "retweets", "retweet_stream_dedup")
     stop_all(drive(bf, lambda: rts.start_retweet_stream_dedup(spark, bf.landing, root)))
     return rts.read_retweet_stream_dedup(spark, root)
 
 
 def first_wave_stream_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-wave retweet counts per author and message as retweets arrive."""
     bf, root = _backfill(spark, data_dir, "retweets", "first_wave_stream_counts")
     authors = read_table(spark, data_dir, "tweet_authors")
     stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors)))
@@ -46,6 +49,7 @@ def first_wave_stream_counts_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def trending_messages_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly retweets per message over retweet time, allowing rows 30 minutes late."""
     bf, root = _backfill(spark, data_dir, "retweets", "trending_messages_stream")
     stop_all(drive(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root)))
     rts.flush_open_windows(spark, bf.landing, root)
@@ -53,12 +57,14 @@ def trending_messages_stream_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stock_stream_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock per position (latest time, amounts at it, readings) as readings arrive."""
     bf, root = _backfill(spark, data_dir, "stock_readings", "stock_stream_current")
     stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root)))
     return sts.read_stock_stream_current(spark, root)
 
 
 def stock_stream_window_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings, min and max per warehouse and product, allowing readings an hour late."""
     bf, root = _backfill(spark, data_dir, "stock_readings", "stock_stream_window_stats")
     positions = read_table(spark, data_dir, "stock_positions")
     stop_all(drive(bf, lambda: sts.start_stock_stream_window_stats(spark, bf.landing, root, positions)))
