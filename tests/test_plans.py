@@ -37,3 +37,25 @@ def test_scans_read_only_needed_columns(tables):
     df = stock.amount_stats(tables["stock_readings"], tables["stock_positions"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan
+
+
+def test_statistics_aggregate_before_joining(tables):
+    plan = _plan(stock.amount_stats(tables["stock_readings"], tables["stock_positions"]))
+    join_at = min(plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else len(plan),
+                  plan.find("SortMergeJoin") if "SortMergeJoin" in plan else len(plan))
+    below = plan[join_at:]
+    assert "HashAggregate" in below  # readings are aggregated per position under the join
+
+
+def test_wave_counts_join_only_aggregated_sides(tables):
+    plan = _plan(cascade.retweet_counts(tables["tweet_authors"], tables["retweets"]))
+    for line in plan.splitlines():
+        if "Join" in line:
+            assert "Inner" in line or "LeftOuter" in line
+    assert plan.count("HashAggregate") >= 6
+
+
+def test_command_line_runner(spark, sf001, capsys):
+    from stockwave.__main__ import main
+    main(["inventory.latest_event_time", sf001, "--show", "3"])
+    assert "position_id" in capsys.readouterr().out
