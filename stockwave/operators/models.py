@@ -55,6 +55,10 @@ def cascade_size_prediction(retweets: DataFrame, train_before=TRAIN_BEFORE) -> D
     assembler = VectorAssembler(inputCols=_EARLY_FEATURES, outputCol="features")
     train = assembler.transform(feats.filter(F.col("start") < F.lit(train_before)))
     scored = assembler.transform(feats.filter(F.col("start") >= F.lit(train_before)))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: the first-hour count is the only estimate.
+        return scored.select("message_id", "early_retweets",
+                             F.col("early_retweets").cast("double").alias("predicted_retweets"))
     model = GBTRegressor(maxIter=40, maxDepth=4, stepSize=0.1, seed=7, lossType="absolute").fit(train)
     pred = model.transform(scored)
     predicted = F.greatest(F.expm1("prediction"), F.col("early_retweets").cast("double"))
@@ -120,6 +124,11 @@ def spam_account_scores(users: DataFrame, authors: DataFrame, retweets: DataFram
     feats = VectorAssembler(inputCols=_SPAM_FEATURES, outputCol="features").transform(
         user_features(users, authors, retweets))
     train = feats.join(spam_labels(users), "user_id", "inner").filter(~is_held_out("user_id"))
+    classes = train.agg(F.count_distinct("label").alias("k"), F.avg("label").alias("rate")).first()
+    if classes["k"] < 2:
+        # One class only (or no labels): every user gets the observed spam rate.
+        rate = float(classes["rate"]) if classes["rate"] is not None else 0.0
+        return feats.select("user_id", F.lit(rate).alias("spam_score"))
     model = GBTClassifier(maxIter=40, maxDepth=4, seed=11).fit(train)
     scored = model.transform(feats)
     return scored.select("user_id", vector_to_array("probability")[1].alias("spam_score"))

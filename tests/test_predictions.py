@@ -1,5 +1,6 @@
 """Learned jobs checked on held-out data, as their users would judge them."""
 
+import datetime as dt
 import math
 import statistics
 
@@ -71,3 +72,17 @@ def test_forecast_not_worse_than_repeating(spark, request, which):
     model_err = sum(abs(fc[p] - actual[p]) for p in ids) / len(ids)
     naive_err = sum(abs(prev[p] - actual[p]) for p in ids) / len(ids)
     assert model_err <= naive_err * 1.05 + 1e-9
+
+
+def test_learned_jobs_survive_degenerate_training(spark):
+    # Made-up users: all labelled as not spam, so there is a single class.
+    users = spark.createDataFrame([(i, f"N{i}", "L", False) for i in range(1, 9)],
+                                  "user_id bigint, first_name string, last_name string, is_spam boolean")
+    authors = spark.createDataFrame([(1, 10)], "author_id bigint, message_id bigint")
+    retweets = spark.createDataFrame(
+        [(1, 2, 10, dt.datetime(2026, 6, 1, 0, 0), dt.datetime(2026, 6, 1, 0, 1))],
+        "user_id bigint, subscriber_id bigint, message_id bigint, retweeted_at timestamp, received_at timestamp")
+    scores = models.spam_account_scores(users, authors, retweets).collect()
+    assert len(scores) == 8 and all(r.spam_score == 0.0 for r in scores)
+    pred = models.cascade_size_prediction(retweets).collect()
+    assert [(r.message_id, r.early_retweets, r.predicted_retweets) for r in pred] == [(10, 1, 1.0)]
