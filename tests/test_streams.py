@@ -134,3 +134,13 @@ def test_partial_sink_is_idempotent_and_ignores_cut_attempts(spark):
     os.remove(f"{root}/batch_id=1/attempt=cut/_SUCCESS".replace("file:", ""))
     got = read_partials(spark, root, "k bigint, v bigint").collect()
     assert [(r.k, r.v) for r in got] == [(1, 5)]
+
+
+def test_first_wave_counts_survive_restart(spark, odd):
+    root = new_run_path(spark, "restart-first-wave")
+    authors = read_table(spark, odd, "tweet_authors")
+    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", f"{root}/landing", dt.timedelta(days=7))
+    half = len(bf.bounds) // 2
+    stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors), 0, half))
+    stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors), half + 1))
+    assert_matches_sql(rts.read_first_wave_stream_counts(spark, root), odd, sj.FIRST_WAVE_STREAM_COUNTS_SQL)
