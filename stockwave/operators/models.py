@@ -108,7 +108,7 @@ def user_features(users: DataFrame, authors: DataFrame, retweets: DataFrame) ->
 
 
 def spam_labels(users: DataFrame) -> DataFrame:
-    """Reviewer labels per user id; ids labelled both ways are left unlabelled."""
+    """Spam labels per user id; ids labelled both ways are left unlabelled."""
     return (users.filter(F.col("is_spam").isNotNull()).groupBy("user_id")
             .agg(F.min(F.col("is_spam").cast("int")).alias("lo"), F.max(F.col("is_spam").cast("int")).alias("hi"))
             .filter(F.col("lo") == F.col("hi")).select("user_id", F.col("hi").cast("double").alias("label")))

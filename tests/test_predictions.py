@@ -1,4 +1,4 @@
-"""Learned jobs checked on held-out data, as their users would judge them."""
+"""Learned jobs checked on held-out data, the way their users measure them."""
 
 import datetime as dt
 import math

@@ -60,7 +60,7 @@ def test_publish_blocked_by_named_check(spark, odd):
     assert os.listdir(root) == []
 
 
-# A plain-Python statement of the feed validity rule, used as the oracle.
+# A plain-Python statement of the feed validity rule, to compare the parser with.
 _INT = re.compile(r"-?[0-9]+")
 _AMT = re.compile(r"-?[0-9]+(\.[0-9]{1,2})?")
 
