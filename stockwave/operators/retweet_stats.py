@@ -174,3 +174,21 @@ def published_dataset_checks(users: DataFrame, texts: DataFrame, authors: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def retweet_bursts(retweets: DataFrame, factor: float = 3.0, min_retweets: int = 10) -> DataFrame:
+    """Hours in which a message's retweets jump above its recent rate.
+
+    An hour is a burst when it has at least ``min_retweets`` retweets and
+    more than ``factor`` times the message's average hourly retweets over
+    the 24 preceding hours (hours without retweets count as zero).  The
+    window runs over one message's hourly counts, at most one row per hour,
+    so even a viral message's window stays small.
+    """
+    hourly = retweet_hourly_counts(retweets).select("message_id", "hour", "retweets")
+    day_before = (Window.partitionBy("message_id").orderBy(F.unix_seconds("hour"))
+                  .rangeBetween(-24 * 3600, -1))
+    trailing = F.coalesce(F.sum("retweets").over(day_before), F.lit(0)) / F.lit(24.0)
+    scored = hourly.withColumn("trailing_avg", trailing)
+    return scored.filter((F.col("retweets") >= min_retweets)
+                         & (F.col("retweets") > F.lit(factor) * F.col("trailing_avg")))

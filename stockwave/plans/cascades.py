@@ -117,6 +117,11 @@ def retweet_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.retweet_hourly_counts(_t(spark, data_dir, "retweets"))
 
 
+def retweet_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a message's retweets exceed three times its trailing-day hourly average."""
+    return rs.retweet_bursts(_t(spark, data_dir, "retweets"))
+
+
 def retweet_degree_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.retweet_degree_histogram(_t(spark, data_dir, "retweets"))
 
@@ -353,3 +358,17 @@ SELECT f.user_id AS author_id, f.first_wave_retweets, COALESCE(s.second_wave_ret
             ELSE CAST(COALESCE(s.second_wave_retweets, 0) AS DOUBLE) / f.first_wave_retweets END AS amplification
 FROM f LEFT JOIN s ON f.user_id = s.user_id
 """
+
+RETWEET_BURSTS_SQL = """
+WITH h AS (
+  SELECT message_id, date_trunc('hour', timezone('UTC', retweeted_at)) AS hour, COUNT(*) AS retweets
+  FROM retweets GROUP BY 1, 2
+), s AS (
+  SELECT message_id, hour, retweets,
+         COALESCE(SUM(retweets) OVER (PARTITION BY message_id ORDER BY epoch(hour)
+                                      RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS trailing_avg
+  FROM h
+)
+SELECT message_id, timezone('UTC', hour) AS hour, retweets, trailing_avg FROM s
+WHERE retweets >= 10 AND retweets > 3.0 * trailing_avg
+"""

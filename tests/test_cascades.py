@@ -27,6 +27,7 @@ CASES = [
     (cj.author_wave_ratio_job, cj.AUTHOR_WAVE_RATIO_SQL),
     (cj.retweet_hourly_counts_job, cj.RETWEET_HOURLY_COUNTS_SQL),
     (cj.retweet_degree_histogram_job, cj.RETWEET_DEGREE_HISTOGRAM_SQL),
+    (cj.retweet_bursts_job, cj.RETWEET_BURSTS_SQL),
     (cj.user_activity_summary_job, cj.USER_ACTIVITY_SUMMARY_SQL),
     (cj.reciprocal_retweeters_job, cj.RECIPROCAL_RETWEETERS_SQL),
     (cj.duplicate_retweets_job, cj.DUPLICATE_RETWEETS_SQL),
