@@ -303,3 +303,19 @@ def position_reading_gaps(readings: DataFrame) -> DataFrame:
                                     F.max(gap).alias("_gap_us"))
     return widest.select(KEY, F.col("g.prev_event_time").alias("gap_start"), F.col("g.event_time").alias("gap_end"),
                          (F.col("_gap_us") / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"))
+
+
+def warehouse_turnover(readings: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per warehouse and UTC day: stock changes and their total absolute size.
+
+    Changes are the non-NULL deltas between consecutive reading times of a
+    position (as in reading_deltas), attributed to the day of the later
+    reading and to every registration of the position.  Deltas are summed
+    per position and day before the registry join.
+    """
+    deltas = reading_deltas(readings).filter(F.col("delta").isNotNull())
+    per_day = deltas.groupBy(KEY, utc_day("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.abs("delta")).alias("s"))
+    joined = per_day.join(positions.select(KEY, "warehouse"), KEY, "inner")
+    return joined.groupBy("warehouse", "day").agg(
+        F.sum("n").alias("changes"), F.sum("s").cast(T.DecimalType(38, 2)).alias("turnover"))

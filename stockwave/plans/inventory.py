@@ -153,6 +153,11 @@ def position_reading_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.position_reading_gaps(_readings(spark, data_dir))
 
 
+def warehouse_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and UTC day: number of stock changes and total absolute change."""
+    return ops.warehouse_turnover(_readings(spark, data_dir), _positions(spark, data_dir))
+
+
 # --- Results stated in SQL over the same tables -----------------------------
 
 LATEST_EVENT_TIME_SQL = """
@@ -348,3 +353,12 @@ FROM g WHERE gap_start IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY position_id ORDER BY epoch_us(gap_end) - epoch_us(gap_start) DESC,
                            gap_start) = 1
 """
+
+WAREHOUSE_TURNOVER_SQL = f"""
+WITH d AS ({READING_DELTAS_SQL})
+SELECT p.warehouse, CAST(timezone('UTC', d.event_time) AS DATE) AS day, COUNT(*) AS changes,
+       CAST(SUM(ABS(d.delta)) AS DECIMAL(38, 2)) AS turnover
+FROM d JOIN stock_positions p ON d.position_id = p.position_id
+WHERE d.delta IS NOT NULL
+GROUP BY 1, 2
+"""

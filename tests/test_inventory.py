@@ -30,6 +30,7 @@ CASES = [
     (inv.readings_compact_job, inv.READINGS_COMPACT_SQL),
     (inv.position_history_job, inv.POSITION_HISTORY_SQL),
     (inv.position_reading_gaps_job, inv.POSITION_READING_GAPS_SQL),
+    (inv.warehouse_turnover_job, inv.WAREHOUSE_TURNOVER_SQL),
 ]
 
 
