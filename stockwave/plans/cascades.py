@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockwave.operators import cascade as cas
 from stockwave.operators import retweet_stats as rs
 from stockwave.session import save_table
+from stockwave.sources.avro import read_avro
 from stockwave.sources.tables import read_table
 
 
@@ -62,6 +63,22 @@ def _board(spark: SparkSession, data_dir: str, waves: tuple[int, ...]) -> DataFr
                            _t(spark, data_dir, "tweet_texts", declared=False))
 
 
+def leaderboard_from_datasets(spark: SparkSession, paths: dict[str, str], waves: tuple[int, ...] = (1, 2),
+                              k: int = 10) -> DataFrame:
+    """Leaderboard read straight from published Avro datasets.
+
+    ``paths`` names the folders of ``tweet_users``, ``tweet_texts``,
+    ``tweet_authors`` and ``retweets``, as written by publishing.
+    """
+    t = {name: read_avro(spark, path) for name, path in paths.items()}
+    counts = cas.wave_counts(t["tweet_authors"], t["retweets"], max(waves))
+    tagged = None
+    for hop in waves:
+        part = counts[hop].select(F.lit(cas.WAVE_NAMES[hop]).alias("wave"), "*")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return cas.leaderboard(tagged, t["tweet_users"], t["tweet_texts"], k)
+
+
 def retweet_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten (user, message) pairs of the first and second waves, named and sorted."""
     return _board(spark, data_dir, (1, 2))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwave.operators import stock as ops
 from stockwave.operators.merge import LatestReadingsTable, arrival_batches
 from stockwave.session import new_run_path, save_table
+from stockwave.sources.csv import read_positions_csv, read_readings_csv
 from stockwave.sources.tables import read_table
 
 
@@ -158,6 +159,16 @@ def warehouse_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.warehouse_turnover(_readings(spark, data_dir), _positions(spark, data_dir))
 
 
+def current_stock_from_csv(spark: SparkSession, readings_path: str, positions_path: str) -> DataFrame:
+    """Current stock from CSV files of readings and positions (ids, amounts, epoch seconds)."""
+    return ops.current_stock(read_readings_csv(spark, readings_path), read_positions_csv(spark, positions_path))
+
+
+def amount_stats_from_csv(spark: SparkSession, readings_path: str, positions_path: str) -> DataFrame:
+    """Max, min and mean amount per warehouse and product from CSV files."""
+    return ops.amount_stats(read_readings_csv(spark, readings_path), read_positions_csv(spark, positions_path))
+
+
 # --- Results stated in SQL over the same tables -----------------------------
 
 LATEST_EVENT_TIME_SQL = """

@@ -17,6 +17,35 @@ READINGS_CSV = T.StructType([
 ])
 
 
+POSITIONS_CSV = T.StructType([
+    T.StructField("position_id", T.LongType()),
+    T.StructField("warehouse", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("event_time", T.LongType()),
+])
+
+
+def write_positions_csv(positions: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the registry as CSV files with a header; times as epoch seconds, NULL empty."""
+    out = positions.select(F.col("position_id").cast("bigint"), "warehouse", "product",
+                           F.unix_seconds("event_time").alias("event_time"))
+    # Codes are kept exactly as stored, surrounding spaces included.
+    (out.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_positions_csv(spark: SparkSession, path: str, schema: T.StructType | None = POSITIONS_CSV) -> DataFrame:
+    """Read registry CSVs (id, warehouse, product, epoch-second time) into the registry schema.
+
+    Strings are kept exactly: no trimming, and an empty field is NULL.
+    """
+    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False)
+    raw = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
+    return raw.select(F.col("position_id").cast("bigint").alias("position_id"), "warehouse", "product",
+                      F.timestamp_seconds(F.col("event_time").cast("bigint")).alias("event_time"))
+
+
 def write_readings_csv(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write readings as CSV files with a header: ids, plain decimals, epoch seconds; NULL empty."""
     out = readings.select(

@@ -153,3 +153,29 @@ def test_csv_refuses_existing_folder_and_reads_declared_schema(spark, sf001):
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "decimal(18,2)", "timestamp"]
     want = readings.select("position_id", "amount", "event_time")
     assert typed.exceptAll(want).count() == 0 and want.exceptAll(typed).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_leaderboard_from_published_avro(spark, request, which):
+    from stockwave.plans import cascades as cj
+    data_dir = request.getfixturevalue(which)
+    tables = {n: spark.read.parquet(os.path.join(data_dir, f"{n}.parquet")) for n in pj.CASCADE_TABLES}
+    root = tempfile.mkdtemp(prefix="published-") + "/sets"
+    paths = avro.publish_datasets(tables, root)
+    board = cj.leaderboard_from_datasets(spark, paths)
+    from conftest import duck, rows_of_duck
+    _, want = rows_of_duck(duck(data_dir), cj.RETWEET_LEADERBOARD_SQL)
+    assert rows_of_spark(board) == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stock_from_csv_files(spark, request, which):
+    from stockwave.plans import inventory as inv
+    from stockwave.sources import csv as csv_io
+    data_dir = request.getfixturevalue(which)
+    root = tempfile.mkdtemp(prefix="stock-csv-")
+    csv_io.write_readings_csv(spark.read.parquet(os.path.join(data_dir, "stock_readings.parquet")), f"{root}/r")
+    csv_io.write_positions_csv(spark.read.parquet(os.path.join(data_dir, "stock_positions.parquet")), f"{root}/p")
+    from stockwave.plans.inventory import AMOUNT_STATS_SQL, CURRENT_STOCK_SQL
+    assert_matches_sql(inv.current_stock_from_csv(spark, f"{root}/r", f"{root}/p"), data_dir, CURRENT_STOCK_SQL)
+    assert_matches_sql(inv.amount_stats_from_csv(spark, f"{root}/r", f"{root}/p"), data_dir, AMOUNT_STATS_SQL)
