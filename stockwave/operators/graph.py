@@ -8,16 +8,10 @@ convergence measure), never the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pyspark.sql import Observation
-
-from stockwave.session import new_run_path
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from stockwave.session import new_run_path, save_table
 
 
 def _write_round(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
@@ -156,44 +150,61 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     adj = (edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
            .unionByName(edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
-    low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = adj.filter(F.col("v") > F.col("u")).join(low, "u", "inner").select(
-        F.col("v").alias("a"), F.col("m").alias("b"))
-    return _canonical(out)
+    low, _ = _write_round(adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), path)
+    larger = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    return _canonical(larger.join(low, "u", "inner").select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    low, _ = _write_round(edges.groupBy("hi").agg(F.min("lo").alias("m")), path)
     spokes = edges.join(low, "hi", "inner").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centre = low.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(centre))
 
 
-def retweet_components(retweets: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of users linked by retweets in either direction.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable id of every node that has an edge: (id, component_id).
 
+    ``edges`` has columns a and b, in either direction, repeats allowed.
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
-    contract every component to a star around its smallest id in a
-    logarithmic number of rounds; each round is two aggregations and two
-    joins, written as a table, and rounds stop when the edge set no longer
-    changes.  Returns (user_id, component_id) with the smallest id of the
+    contract every component to a star around its smallest id; they run
+    until a round leaves the edge set unchanged, which a count and a
+    checksum gathered during the write tell.  Neighbourhood minima are
+    written as a table before they are joined, so both join sides come
+    straight from a shuffle and adaptive execution splits the node at which
+    a giant component gathers.
+    """
+    root = new_run_path(edges.sparkSession, "components")
+    marks = {"n": F.count(F.lit(1)),
+             "mark": F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))}
+    links, before = _write_round(_canonical(edges), f"{root}/round=0", **marks)
+    i = 0
+    while before["n"]:
+        i += 1
+        large, _ = _write_round(_large_star(links, f"{root}/large-low={i}"), f"{root}/large={i}")
+        links, now = _write_round(_small_star(large, f"{root}/small-low={i}"), f"{root}/round={i}", **marks)
+        if now == before:
+            break
+        before = now
+    star = links.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component_id"))
+    centres = links.select(F.col("lo").alias("id"), F.col("lo").alias("component_id")).distinct()
+    return star.unionByName(centres)
+
+
+def retweet_components(retweets: DataFrame) -> DataFrame:
+    """Connected components of users linked by retweets in either direction.
+
+    Returns (user_id, component_id) with the smallest user id of the
     component; isolated users are their own component.
     """
-    root = new_run_path(retweets.sparkSession, "components")
-    edges, _ = _write_round(_canonical(
+    label = save_table(connected_components(
         retweets.filter(F.col("subscriber_id").isNotNull())
-        .select(F.col("user_id").alias("a"), F.col("subscriber_id").alias("b"))), f"{root}/round=0")
-    for i in range(1, max_rounds + 1):
-        new, _ = _write_round(_small_star(_large_star(edges)), f"{root}/round={i}")
-        changed = (new.join(edges, ["hi", "lo"], "left_anti").limit(1).count() > 0
-                   or edges.join(new, ["hi", "lo"], "left_anti").limit(1).count() > 0)
-        edges = new
-        if not changed:
-            break
-    label = edges.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component_id"))
+        .select(F.col("user_id").alias("a"), F.col("subscriber_id").alias("b"))), "component-labels")
     return (retweet_nodes(retweets).join(label, "id", "left")
             .select(F.col("id").alias("user_id"),
                     F.coalesce("component_id", F.col("id")).alias("component_id")))
