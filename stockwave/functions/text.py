@@ -29,6 +29,10 @@ def _normalize_batch(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_text_value, na_action="ignore")
 
 
+# Marked so that a filter on the result doesn't run the function a second time.
+_normalize_batch = _normalize_batch.asNondeterministic()
+
+
 def normalize_text(col: str | Column) -> Column:
     """Column of normalised texts (NULL stays NULL)."""
     return _normalize_batch(F.col(col) if isinstance(col, str) else col)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwave.operators.latest import top_k_rows
+from stockwave.session import save_table
 
 PAIR = ["user_id", "message_id"]
 WAVE_NAMES = {1: "FIRST", 2: "SECOND", 3: "THIRD"}
@@ -49,8 +50,12 @@ def pair_retweets(retweets: DataFrame) -> DataFrame:
 
 
 def next_paths(edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """Paths reaching each (subscriber, message) one hop further."""
-    return (edges.join(paths, PAIR, "inner")
+    """Paths reaching each (subscriber, message) one hop further.
+
+    The paths are written first: a side that comes straight from a table lets
+    adaptive execution split a user and message with a huge share of the edges.
+    """
+    return (edges.join(save_table(paths, "paths"), PAIR, "inner")
             .groupBy(F.col("subscriber_id").alias("user_id"), "message_id")
             .agg(F.sum(F.col("copies") * F.col("paths")).alias("paths")))
 
@@ -94,7 +99,7 @@ def _replicate(df: DataFrame, times: str) -> DataFrame:
 
 def second_wave(authors: DataFrame, retweets: DataFrame) -> DataFrame:
     """Edges leaving a first-wave subscriber for the same message, one row per path."""
-    frontier = next_paths(edge_copies(retweets), root_paths(authors))
+    frontier = save_table(next_paths(edge_copies(retweets), root_paths(authors)), "frontier")
     rows = retweets.select("user_id", "subscriber_id", "message_id").join(frontier, PAIR, "inner")
     return _replicate(rows, "paths").select("user_id", "subscriber_id", "message_id")
 
@@ -166,10 +171,10 @@ def top_messages_per_author(counts: DataFrame, k: int = 3) -> DataFrame:
 
 def second_wave_author_counts(authors: DataFrame, retweets: DataFrame) -> DataFrame:
     """Second-wave retweets credited to the author rather than the intermediate user."""
-    first = (edge_copies(retweets).join(root_paths(authors), PAIR, "inner")
+    first = (edge_copies(retweets).join(save_table(root_paths(authors), "paths"), PAIR, "inner")
              .select(F.col("user_id").alias("author_id"), F.col("subscriber_id").alias("user_id"),
                      "message_id", (F.col("copies") * F.col("paths")).alias("paths")))
-    onward = first.join(pair_retweets(retweets), PAIR, "inner")
+    onward = first.join(save_table(pair_retweets(retweets), "pairs"), PAIR, "inner")
     return onward.groupBy("author_id", "message_id").agg(
         F.sum(F.col("paths") * F.col("retweets")).alias("second_wave_retweets"),
         F.count(F.lit(1)).alias("via_users"))

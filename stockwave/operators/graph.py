@@ -8,6 +8,8 @@ convergence measure), never the data.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -89,8 +91,7 @@ def retweet_nodes(retweets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                  max_iter: int = 300) -> DataFrame:
+def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """PageRank where each retweet passes credit from the subscriber to the user.
 
     Repeated rows and rows of different messages add edge weight; self
@@ -125,7 +126,7 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = counted["d"] / n
     base = (1.0 - damping) / n
-    for i in range(max_iter):
+    for i in count():
         contrib = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "inner")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         new = ranks.join(contrib, "id", "left").select(

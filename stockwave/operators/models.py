@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.operators.stock import daily_closing_stock, utc_day
+from stockwave.session import save_table
 
 # --- cascade size from the first hour ----------------------------------------
 
@@ -26,8 +27,8 @@ _EARLY_FEATURES = ["l_early", "l_spreaders", "l_retweeters", "l_first10", "l_spa
 
 def early_features(retweets: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Per message: start, total rows, and features of the rows in its first hour only."""
-    start = retweets.groupBy("message_id").agg(
-        F.min("retweeted_at").alias("start"), F.count(F.lit(1)).alias("total"))
+    start = save_table(retweets.groupBy("message_id").agg(
+        F.min("retweeted_at").alias("start"), F.count(F.lit(1)).alias("total")), "message-starts")
     rows = retweets.join(start.select("message_id", "start"), "message_id", "inner")
     age = F.unix_micros("retweeted_at") - F.unix_micros("start")
     early = rows.filter(age < window_seconds * 1_000_000).groupBy("message_id").agg(
@@ -51,7 +52,7 @@ def cascade_size_prediction(retweets: DataFrame, train_before=TRAIN_BEFORE) -> D
     A gradient-boosted regression of ln(1 + total) on first-hour features,
     fitted on messages that started earlier.
     """
-    feats = early_features(retweets)
+    feats = save_table(early_features(retweets), "early-features")
     assembler = VectorAssembler(inputCols=_EARLY_FEATURES, outputCol="features")
     train = assembler.transform(feats.filter(F.col("start") < F.lit(train_before)))
     scored = assembler.transform(feats.filter(F.col("start") >= F.lit(train_before)))

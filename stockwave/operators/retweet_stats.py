@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.operators.stock import utc_floor
+from stockwave.session import save_table
 
 RETWEET_COLUMNS = ["user_id", "subscriber_id", "message_id", "retweeted_at", "received_at"]
 
@@ -106,16 +107,18 @@ ORPHAN_REASONS = ["no_author", "no_text", "unknown_user", "unknown_subscriber"]
 def orphan_retweets(retweets: DataFrame, authors: DataFrame, texts: DataFrame, users: DataFrame) -> DataFrame:
     """Retweet rows pointing at unknown messages or users, counted per reason.
 
-    Each lookup is a left join against the distinct keys of a dimension, so
-    the retweets are not multiplied by repeated dimension rows.
+    Each lookup is a left join against a written table of distinct keys, so
+    repeated dimension rows don't multiply the retweets and a viral message's
+    rows can be split over tasks.
     """
     spark = retweets.sparkSession
-    author_ids = authors.select("message_id").distinct().withColumn("_has_author", F.lit(True))
-    text_ids = texts.select("message_id").distinct().withColumn("_has_text", F.lit(True))
-    user_ids = users.select("user_id").distinct()
+    author_ids = authors.select("message_id", F.lit(True).alias("_has_author"), F.lit(None).cast("boolean").alias("_has_text"))
+    text_ids = texts.select("message_id", F.lit(None).cast("boolean").alias("_has_author"), F.lit(True).alias("_has_text"))
+    message_ids = save_table(author_ids.unionByName(text_ids).groupBy("message_id").agg(
+        F.max("_has_author").alias("_has_author"), F.max("_has_text").alias("_has_text")), "message-ids")
+    user_ids = save_table(users.select("user_id").distinct(), "user-ids")
     flagged = (retweets.select("user_id", "subscriber_id", "message_id")
-               .join(author_ids, "message_id", "left")
-               .join(text_ids, "message_id", "left")
+               .join(message_ids, "message_id", "left")
                .join(user_ids.withColumn("_known_user", F.lit(True)), "user_id", "left")
                .join(user_ids.select(F.col("user_id").alias("subscriber_id"))
                      .withColumn("_known_sub", F.lit(True)), "subscriber_id", "left"))

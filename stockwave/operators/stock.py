@@ -157,9 +157,14 @@ def reading_deltas(readings: DataFrame, bucket: str = "day") -> DataFrame:
 def warehouse_stock_rollup(current: DataFrame) -> DataFrame:
     """Total current stock per (warehouse, product), per warehouse and overall.
 
-    ``rollup`` computes the three levels in one aggregation; ``grouping_id``
-    tells a rolled-up NULL from a stored NULL warehouse or product.
+    ``rollup`` computes the levels in one aggregation; ``grouping_id`` tells a
+    rolled-up NULL from a stored NULL warehouse or product.  Without any stock
+    the overall row is still there, with zero rows.
     """
+    none = current.agg(F.count(F.lit(1)).alias("rows")).filter("rows = 0").select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("warehouse"),
+        F.lit(None).cast("string").alias("product"), F.lit(None).cast(T.DecimalType(28, 2)).alias("total_amount"),
+        "rows", F.lit(0).cast("bigint").alias("positions"))
     agg = current.rollup("warehouse", "product").agg(
         F.grouping_id().alias("_gid"),
         F.sum("amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
@@ -167,7 +172,7 @@ def warehouse_stock_rollup(current: DataFrame) -> DataFrame:
         F.count_distinct(KEY).alias("positions"))
     level = (F.when(F.col("_gid") == 0, "product")
               .when(F.col("_gid") == 1, "warehouse").otherwise("total"))
-    return agg.select(level.alias("level"), "warehouse", "product", "total_amount", "rows", "positions")
+    return agg.select(level.alias("level"), "warehouse", "product", "total_amount", "rows", "positions").unionByName(none)
 
 
 def orphan_readings(readings: DataFrame, positions: DataFrame) -> DataFrame:
@@ -175,7 +180,7 @@ def orphan_readings(readings: DataFrame, positions: DataFrame) -> DataFrame:
     cols = [KEY, "amount", "event_time", "received_at"]
     null_ids = readings.filter(F.col(KEY).isNull()).select(*cols, F.lit("null_position").alias("reason"))
     unknown = (readings.filter(F.col(KEY).isNotNull())
-               .join(positions.select(KEY).distinct(), KEY, "left_anti")
+               .join(positions.select(KEY), KEY, "left_anti")
                .select(*cols, F.lit("unknown_position").alias("reason")))
     return null_ids.unionByName(unknown)
 
@@ -248,10 +253,11 @@ def distinct_products_approx(positions: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct non-NULL products per warehouse (HLL sketch).
 
     The sketch keeps exact coupon lists while a group is small, so small
-    counts come out exact; large ones are within about 1%.
+    counts come out exact; large ones are within about 1%.  The sketch skips
+    empty strings, so every product gets a character in front.
     """
     return positions.groupBy("warehouse").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("product", lg_k)), F.lit(0))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "product"), lg_k)), F.lit(0))
         .cast("bigint").alias("approx_products"))
 
 

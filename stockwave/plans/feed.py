@@ -14,9 +14,9 @@ from stockwave.sources.tables import read_table
 def ingest_feed(feed: DataFrame, root: str) -> dict[str, DataFrame]:
     """Parse the feed once and write valid readings, quarantine and a per-file report.
 
-    Classified lines are written in one pass partitioned by status, so the
-    feed is parsed once; the report is computed from the written lines.
-    Returns the three written tables read back.
+    Every line is written once, under its status; the two statuses' folders
+    are the tables of readings and of quarantined lines.  The report is
+    computed from them.  Returns the three written tables read back.
     """
     spark = feed.sparkSession
     classified = fd.classify_feed(feed).withColumn(
@@ -24,10 +24,8 @@ def ingest_feed(feed: DataFrame, root: str) -> dict[str, DataFrame]:
     lines_path = f"{root}/classified"
     classified.write.mode("errorifexists").partitionBy("status").parquet(lines_path)
     written = spark.read.parquet(lines_path)
-    readings = save_table(fd.valid_readings(written.filter(F.col("status") == "valid")),
-                          "feed_readings", f"{root}/readings")
-    quarantine = save_table(fd.quarantined_lines(written.filter(F.col("status") == "quarantine")),
-                            "feed_quarantine", f"{root}/quarantine")
+    readings = fd.valid_readings(written.filter(F.col("status") == "valid"))
+    quarantine = fd.quarantined_lines(written.filter(F.col("status") == "quarantine"))
     report = save_table(fd.feed_report(feed, written), "feed_report", f"{root}/report")
     return {"readings": readings, "quarantine": quarantine, "report": report}
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwave.operators import stock as ops
-from stockwave.operators.merge import LatestReadingsTable, arrival_batches
+from stockwave.operators.merge import LatestReadingsTable
 from stockwave.session import new_run_path, save_table
 from stockwave.sources.csv import read_positions_csv, read_readings_csv
 from stockwave.sources.tables import read_table
@@ -54,17 +54,17 @@ def amount_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest reading per warehouse and product over the whole history."""
-    return amount_stats_job(spark, data_dir).select("warehouse", "product", "max_amount")
+    return ops.amount_stats(_readings(spark, data_dir), _positions(spark, data_dir)).select("warehouse", "product", "max_amount")
 
 
 def min_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest reading per warehouse and product over the whole history."""
-    return amount_stats_job(spark, data_dir).select("warehouse", "product", "min_amount")
+    return ops.amount_stats(_readings(spark, data_dir), _positions(spark, data_dir)).select("warehouse", "product", "min_amount")
 
 
 def avg_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean reading per warehouse and product over the whole history."""
-    return amount_stats_job(spark, data_dir).select("warehouse", "product", "avg_amount")
+    return ops.amount_stats(_readings(spark, data_dir), _positions(spark, data_dir)).select("warehouse", "product", "avg_amount")
 
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
@@ -142,12 +142,13 @@ def position_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(ops.position_history(_positions(spark, data_dir)), "position_history")
 
 
-def current_stock_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest readings kept by merging weekly arrival batches into a stored table."""
-    readings = _readings(spark, data_dir)
-    table = LatestReadingsTable(spark, new_run_path(spark, "current_stock_merge"))
-    table.apply(readings, arrival_batches(readings))
-    return table.read()
+def current_stock_merge_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Latest readings kept by merging weekly arrival batches into a stored table.
+
+    Called again with the same ``run_dir``, it merges only what arrived since.
+    """
+    table = LatestReadingsTable(spark, run_dir or new_run_path(spark, "current_stock_merge"))
+    return table.apply(_readings(spark, data_dir))
 
 
 def position_reading_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Streaming jobs run as a backfill over the stored tables.
 
-Each job lands the stored table in a fresh landing folder in arrival order
-(``received_at``), runs its streaming queries after every arrival interval,
-stops them at the end of input and returns the result table.  Checkpoints
-and outputs live under the shared work folder.
+Each job splits the stored table by arrival time (``received_at``), runs its
+streaming queries after every arrival interval, stops them at the end of input
+and returns the result table.  Checkpoints and outputs live in a run folder
+under the shared work folder.  A job that was stopped resumes when it is called
+again with its ``run_dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,54 +23,64 @@ from stockwave.streaming.replay import Backfill, drive, stop_all
 INTERVAL = dt.timedelta(days=7)
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[Backfill, str]:
-    root = new_run_path(spark, name)
-    return Backfill(read_table(spark, data_dir, table), "received_at", f"{root}/landing", INTERVAL), root
+def _backfill(spark: SparkSession, data_dir: str, table: str, name: str, run_dir: str | None) -> tuple[Backfill, str]:
+    root = run_dir or new_run_path(spark, name)
+    return Backfill(read_table(spark, data_dir, table), "received_at", root, INTERVAL), root
 
 
-def retweet_stream_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_windows(backfill: Backfill, start: Callable[[], list], close: Callable, allowance: dt.timedelta) -> None:
+    """Drive a windowed stream, closing windows as soon as no row within the allowance can still arrive."""
+    def clock(i: int) -> dt.datetime | None:
+        return backfill.end(i) - allowance if i >= 0 else None
+
+    stop_all(drive(backfill, start, after=lambda i: close(i, clock(i - 1), clock(i))))
+    last = len(backfill.numbers) - 1
+    close(last + 1, clock(last), None)
+
+
+def retweet_stream_counts_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running retweets, distinct retweeters and first/last retweet time per message, as a stream."""
-    bf, root = _backfill(spark, data_dir, "retweets", "retweet_stream_counts")
+    bf, root = _backfill(spark, data_dir, "retweets", "retweet_stream_counts", run_dir)
     stop_all(drive(bf, lambda: rts.start_retweet_stream_counts(spark, bf.landing, root)))
     return rts.read_retweet_stream_counts(spark, root)
 
 
-def retweet_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def retweet_stream_dedup_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Redelivered retweet rows removed as they arrive; each distinct row written once."""
-    bf, root = _backfill(spark, data_dir, "retweets", "retweet_stream_dedup")
+    bf, root = _backfill(spark, data_dir, "retweets", "retweet_stream_dedup", run_dir)
     stop_all(drive(bf, lambda: rts.start_retweet_stream_dedup(spark, bf.landing, root)))
     return rts.read_retweet_stream_dedup(spark, root)
 
 
-def first_wave_stream_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_wave_stream_counts_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """First-wave retweet counts per author and message as retweets arrive."""
-    bf, root = _backfill(spark, data_dir, "retweets", "first_wave_stream_counts")
+    bf, root = _backfill(spark, data_dir, "retweets", "first_wave_stream_counts", run_dir)
     authors = read_table(spark, data_dir, "tweet_authors")
     stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors)))
     return rts.read_first_wave_stream_counts(spark, root)
 
 
-def trending_messages_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_messages_stream_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Hourly retweets per message over retweet time, allowing rows 30 minutes late."""
-    bf, root = _backfill(spark, data_dir, "retweets", "trending_messages_stream")
-    stop_all(drive(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root)))
-    rts.flush_open_windows(spark, bf.landing, root)
+    bf, root = _backfill(spark, data_dir, "retweets", "trending_messages_stream", run_dir)
+    run_windows(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root),
+                lambda *at: rts.close_trending_windows(spark, root, *at), dt.timedelta(minutes=30))
     return rts.read_trending_messages_stream(spark, root)
 
 
-def stock_stream_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_stream_current_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Current stock per position (latest time, amounts at it, readings) as readings arrive."""
-    bf, root = _backfill(spark, data_dir, "stock_readings", "stock_stream_current")
+    bf, root = _backfill(spark, data_dir, "stock_readings", "stock_stream_current", run_dir)
     stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root)))
     return sts.read_stock_stream_current(spark, root)
 
 
-def stock_stream_window_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_stream_window_stats_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Hourly readings, min and max per warehouse and product, allowing readings an hour late."""
-    bf, root = _backfill(spark, data_dir, "stock_readings", "stock_stream_window_stats")
+    bf, root = _backfill(spark, data_dir, "stock_readings", "stock_stream_window_stats", run_dir)
     positions = read_table(spark, data_dir, "stock_positions")
-    stop_all(drive(bf, lambda: sts.start_stock_stream_window_stats(spark, bf.landing, root, positions)))
-    sts.flush_open_stock_windows(spark, bf.landing, root, positions)
+    run_windows(bf, lambda: sts.start_stock_stream_window_stats(spark, bf.landing, root, positions),
+                lambda *at: sts.close_stock_windows(spark, root, *at), dt.timedelta(hours=1))
     return sts.read_stock_stream_window_stats(spark, root)
 
 

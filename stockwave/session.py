@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state of many keys lives on disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -92,3 +95,12 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(path)
     return [] if found is None else sorted(str(s.getPath().getParent().toString()) for s in found)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that this library wrote, creating the target's parent."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop.Path(target).getParent())
+    if not fs.rename(hadoop.Path(source), hadoop.Path(target)):
+        raise OSError(f"could not move {source} to {target}")

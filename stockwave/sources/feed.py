@@ -19,12 +19,13 @@ from stockwave.schemas import AMOUNT
 EPOCH_MIN = 946684800    # 2000-01-01 00:00:00 UTC, inclusive
 EPOCH_MAX = 4102444800   # 2100-01-01 00:00:00 UTC, exclusive
 
-INTEGER = r"^-?[0-9]+$"
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# Ended by \z, as $ would also match before a final line break.
+INTEGER = r"^-?[0-9]+\z"
+AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _trim_field(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:

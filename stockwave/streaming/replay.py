@@ -2,71 +2,95 @@
 
 The streaming jobs read a landing folder with Spark's file source, as they
 would when files arrive from a feed.  To run them over history, ``Backfill``
-appends the stored rows to the landing folder one arrival interval at a time
-(ordered by an arrival-time column) and lets the running queries process
-each interval before the next lands, so micro-batches see rows in arrival
-order.  Rows are neither changed nor added; each landing step is one
-distributed write filtered on the arrival column.
+splits the stored rows by arrival interval in one write and then moves one
+interval after the other into the landing folder, letting the running queries
+process each before the next lands, so micro-batches see rows in arrival order.
+
+An interval's folder carries its number, so it lands at most once however
+often a job is stopped and called again on the same run folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwave.session import committed_folders, move_folder, path_exists
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def interval_number(arrival_col: str, interval: dt.timedelta):
+    """Number of the interval, counted from 1970, in which a row arrived."""
+    micros = interval // dt.timedelta(microseconds=1)
+    return F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(micros)).cast("int")
 
-def arrival_bounds(df: DataFrame, arrival_col: str, interval: dt.timedelta) -> list[tuple]:
-    """Consecutive [start, end) arrival intervals covering the table's rows."""
-    lo, hi = df.agg(F.min(arrival_col), F.max(arrival_col)).first()
-    if lo is None:
-        return []
-    bounds = []
-    start = lo
-    while start <= hi:
-        bounds.append((start, start + interval))
-        start = start + interval
-    return bounds
+
+def split_by_arrival(df: DataFrame, arrival_col: str, interval: dt.timedelta, root: str) -> tuple[str, list[int]]:
+    """Write ``df`` once, a folder for each arrival interval; returns the folder and the intervals' numbers.
+
+    A finished split under ``root`` is used again.
+    """
+    spark = df.sparkSession
+    done = committed_folders(spark, f"{root}/arrivals-*")
+    if not done:
+        target = f"{root}/arrivals-{uuid.uuid4().hex}"
+        (df.withColumn("_interval", interval_number(arrival_col, interval))
+         .write.partitionBy("_interval").parquet(target))
+        done = [target]
+    seen = committed_folders(spark, f"{root}/numbers-*")
+    if not seen:  # taken from the split before any of its folders moves
+        seen = [f"{root}/numbers-{uuid.uuid4().hex}"]
+        split = spark.read.schema(T.StructType([*df.schema, T.StructField("_interval", T.IntegerType())])).parquet(done[0])
+        split.select("_interval").distinct().coalesce(1).write.parquet(seen[0])
+    return done[0], sorted(r[0] for r in spark.read.schema("_interval int").parquet(seen[0]).collect())
 
 
 class Backfill:
-    """Deliver ``df`` into ``landing`` interval by interval, ordered by ``arrival_col``."""
+    """Deliver ``df`` into the landing folder under ``root`` interval by interval, ordered by ``arrival_col``."""
 
-    def __init__(self, df: DataFrame, arrival_col: str, landing: str,
-                 interval: dt.timedelta = dt.timedelta(days=7)):
-        self.df = df
-        self.arrival_col = arrival_col
-        self.landing = landing
-        self.bounds = arrival_bounds(df, arrival_col, interval)
+    def __init__(self, df: DataFrame, arrival_col: str, root: str, interval: dt.timedelta = dt.timedelta(days=7)):
+        self.spark = df.sparkSession
+        self.interval = interval
+        self.source, self.numbers = split_by_arrival(df, arrival_col, interval, root)
+        self.folder = f"{root}/landing"
+        self.landing = f"{self.folder}/*"
 
     def land(self, index: int) -> None:
-        start, end = self.bounds[index]
-        arrival = F.col(self.arrival_col)
-        (self.df.filter((arrival >= F.lit(start)) & (arrival < F.lit(end)))
-         .write.mode("append").parquet(self.landing))
+        """Move an interval into the landing folder unless it is there."""
+        target = f"{self.folder}/{self.numbers[index]}"
+        if not path_exists(self.spark, target):
+            move_folder(self.spark, f"{self.source}/_interval={self.numbers[index]}", target)
 
-    def steps(self) -> Iterator[int]:
-        return iter(range(len(self.bounds)))
+    def end(self, index: int) -> dt.datetime:
+        """Time before which every row of the intervals up to ``index`` arrived."""
+        return EPOCH + self.interval * (self.numbers[index] + 1)
 
 
-def drive(backfill: Backfill, start_queries: Callable[[], list[StreamingQuery]],
-          first: int = 0, last: int | None = None) -> list[StreamingQuery]:
-    """Land intervals ``first..last`` and process each with the running queries.
+def drive(backfill: Backfill, start_queries: Callable[[], list[StreamingQuery]], last: int | None = None,
+          after: Callable[[int], None] | None = None) -> list[StreamingQuery]:
+    """Land the intervals up to ``last`` and process each with the running queries, then call ``after`` with its index.
 
-    The landing folder must hold files before a file source can start, so
-    the first interval is landed before the queries start.
+    Intervals that landed in an earlier call are passed over quickly.  The
+    landing folder must hold files before a file source can start, so the
+    first interval is landed before the queries start.
     """
-    last = len(backfill.bounds) - 1 if last is None else last
+    last = len(backfill.numbers) - 1 if last is None else last
     queries: list[StreamingQuery] = []
-    for i in range(first, last + 1):
+    for i in range(last + 1):
         backfill.land(i)
         if not queries:
             queries = start_queries()
         for q in queries:
             q.processAllAvailable()
+        if after:
+            after(i)
     return queries
 
 

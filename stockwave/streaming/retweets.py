@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.schemas import RETWEETS
 from stockwave.session import path_exists
-from stockwave.streaming.sinks import partial_sink, read_partials
+from stockwave.streaming.sinks import close_windows, partial_sink, read_partials
 
 RETWEET_COLUMNS = [f.name for f in RETWEETS.fields]
 
@@ -116,44 +116,22 @@ def read_first_wave_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- hourly trending counts with late-row allowance --------------------------
 
-def hourly_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy(F.window("retweeted_at", "1 hour").alias("w"), "message_id").agg(
-        F.count(F.lit(1)).alias("retweets"))
+HOURLY_SCHEMA = "window_start timestamp, message_id bigint, retweets bigint"
 
 
-def start_trending_messages_stream(spark: SparkSession, landing: str, root: str,
-                                   allowance: str = "30 minutes") -> list[StreamingQuery]:
-    """Hourly retweets per message over retweet time; closed windows appended.
-
-    The watermark trails the newest retweet time by ``allowance``; a window
-    is appended once the watermark passes its end, and rows for closed
-    windows are dropped as late.
-    """
-    counts = hourly_counts(retweet_stream(spark, landing).withWatermark("retweeted_at", allowance))
-    out = counts.select(F.col("w.start").alias("window_start"), "message_id", "retweets")
-    writer = out.writeStream.format("parquet").outputMode("append").option("path", f"{root}/closed")
+def start_trending_messages_stream(spark: SparkSession, landing: str, root: str) -> list[StreamingQuery]:
+    """Hourly retweets per message over retweet time, as counts per batch."""
+    hour = F.window("retweeted_at", "1 hour")["start"].alias("window_start")
+    writer = retweet_stream(spark, landing).writeStream.foreachBatch(partial_sink(
+        f"{root}/hourly", lambda b: b.groupBy(hour, "message_id").agg(F.count(F.lit(1)).alias("retweets"))))
     return [_start(writer, root, "trending")]
 
 
-def flush_open_windows(spark: SparkSession, landing: str, root: str) -> None:
-    """At the end of input, append the windows the stream has not emitted yet.
-
-    Call after the query has stopped.  A (window, message) missing from the
-    closed output is either still open, and then has lost no row, or was
-    closed with only late rows; counting all its landed rows is right for
-    the first and within the late-row allowance for the second.
-    """
-    landed = spark.read.schema(RETWEETS).parquet(landing)
-    counts = hourly_counts(landed).select(F.col("w.start").alias("window_start"), "message_id", "retweets")
-    closed = read_trending_messages_stream(spark, root).select("window_start", "message_id")
-    (counts.join(closed, ["window_start", "message_id"], "left_anti")
-     .write.mode("errorifexists").parquet(f"{root}/flushed"))
+def close_trending_windows(spark: SparkSession, root: str, step: int, since, until) -> None:
+    """Append the windows that ended between the two times; see ``close_windows``."""
+    close_windows(spark, f"{root}/hourly", f"{root}/closed", HOURLY_SCHEMA, lambda rows: rows.groupBy(
+        "window_start", "message_id").agg(F.sum("retweets").alias("retweets")), step, since, until)
 
 
 def read_trending_messages_stream(spark: SparkSession, root: str) -> DataFrame:
-    schema = "window_start timestamp, message_id bigint, retweets bigint"
-    out = spark.createDataFrame([], schema)
-    for p in (f"{root}/closed", f"{root}/flushed"):
-        if path_exists(spark, p):
-            out = out.unionByName(spark.read.schema(schema).parquet(p))
-    return out
+    return read_partials(spark, f"{root}/closed", HOURLY_SCHEMA)

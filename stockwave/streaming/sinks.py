@@ -11,10 +11,12 @@ same rows, so a restart neither loses nor double counts.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwave.session import committed_folders, path_exists
 
@@ -45,3 +47,23 @@ def read_partials(spark: SparkSession, root: str, schema) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def close_windows(spark: SparkSession, partials: str, closed: str, schema, combine: Callable[[DataFrame], DataFrame],
+                  step: int, since: dt.datetime | None, until: dt.datetime | None) -> None:
+    """Append the final rows of hourly windows that ended from ``since`` up to ``until`` to the table at ``closed``.
+
+    ``partials`` holds the stream's per-batch results by window_start, which
+    ``combine`` adds up.  The bounds follow arrival times, not event times, so
+    a row dated far ahead closes nothing.  A step that is committed is not
+    repeated.
+    """
+    if committed_attempts(spark, closed, str(step)):
+        return
+    ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    rows = read_partials(spark, partials, schema)
+    if since is not None:
+        rows = rows.filter(ends > F.lit(since))
+    if until is not None:
+        rows = rows.filter(ends <= F.lit(until))
+    combine(rows).write.mode("errorifexists").parquet(f"{closed}/batch_id={step}/attempt={uuid.uuid4().hex}")

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.operators.latest import latest_rows
 from stockwave.schemas import AMOUNT, STOCK_READINGS
-from stockwave.session import path_exists
-from stockwave.streaming.sinks import partial_sink, read_partials
+from stockwave.streaming.sinks import close_windows, partial_sink, read_partials
 
 
 def reading_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -62,55 +61,34 @@ def read_stock_stream_current(spark: SparkSession, root: str) -> DataFrame:
                          F.array_sort("amounts").alias("amounts"), "readings")
 
 
-def window_stats(df: DataFrame) -> DataFrame:
-    return df.groupBy(F.window("event_time", "1 hour").alias("w"), "warehouse", "product").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"))
+WINDOW_SCHEMA = ("warehouse string, product string, window_start timestamp, readings bigint, "
+                 "min_amount decimal(18,2), max_amount decimal(18,2)")
 
 
-def _joined(readings: DataFrame, positions: DataFrame) -> DataFrame:
-    return (readings.filter(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
-            .join(positions.select("position_id", "warehouse", "product"), "position_id", "inner"))
+def start_stock_stream_window_stats(spark: SparkSession, landing: str, root: str,
+                                    positions: DataFrame) -> list[StreamingQuery]:
+    """Hourly readings, min and max per warehouse and product over event time, as results per batch.
 
-
-def _window_columns(df: DataFrame) -> DataFrame:
-    return df.select("warehouse", "product", F.col("w.start").alias("window_start"),
-                     "readings", "min_amount", "max_amount")
-
-
-def start_stock_stream_window_stats(spark: SparkSession, landing: str, root: str, positions: DataFrame,
-                                    allowance: str = "1 hour") -> list[StreamingQuery]:
-    """Hourly readings, min and max per warehouse and product over event time.
-
-    Arriving readings join the static registry; the watermark trails the
-    newest event time by ``allowance`` and closed windows are appended.
+    Arriving readings join the static registry.
     """
-    readings = (reading_stream(spark, landing)
-                .filter(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
-                .withWatermark("event_time", allowance))
-    stats = _window_columns(window_stats(_joined(readings, positions)))
-    writer = stats.writeStream.format("parquet").outputMode("append").option("path", f"{root}/closed")
+    registry = positions.select("position_id", "warehouse", "product")
+    hour = F.window("event_time", "1 hour")["start"].alias("window_start")
+    joined = (reading_stream(spark, landing).filter(F.col("event_time").isNotNull() & F.col("amount").isNotNull())
+              .join(registry, "position_id", "inner"))
+    writer = joined.writeStream.foreachBatch(partial_sink(
+        f"{root}/hourly", lambda b: b.groupBy("warehouse", "product", hour).agg(
+            F.count(F.lit(1)).alias("readings"), F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"))))
     return [_start(writer, root, "window_stats")]
 
 
-_WINDOW_SCHEMA = ("warehouse string, product string, window_start timestamp, readings bigint, "
-                  "min_amount decimal(18,2), max_amount decimal(18,2)")
+def close_stock_windows(spark: SparkSession, root: str, step: int, since, until) -> None:
+    """Append the windows that ended between the two times; see ``close_windows``."""
+    close_windows(spark, f"{root}/hourly", f"{root}/closed", WINDOW_SCHEMA, lambda rows: rows.groupBy(
+        "warehouse", "product", "window_start").agg(
+        F.sum("readings").alias("readings"), F.min("min_amount").alias("min_amount"),
+        F.max("max_amount").alias("max_amount")), step, since, until)
 
 
 def read_stock_stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
-    out = spark.createDataFrame([], _WINDOW_SCHEMA)
-    for p in (f"{root}/closed", f"{root}/flushed"):
-        if path_exists(spark, p):
-            out = out.unionByName(spark.read.schema(_WINDOW_SCHEMA).parquet(p))
-    return out
-
-
-def flush_open_stock_windows(spark: SparkSession, landing: str, root: str, positions: DataFrame) -> None:
-    """At the end of input, append the windows the stream has not emitted yet."""
-    landed = spark.read.schema(STOCK_READINGS).parquet(landing)
-    stats = _window_columns(window_stats(_joined(landed, positions)))
-    emitted = read_stock_stream_window_stats(spark, root).select(
-        "warehouse", "product", "window_start", F.lit(True).alias("_done"))
-    keys = (stats["warehouse"].eqNullSafe(emitted["warehouse"]) & stats["product"].eqNullSafe(emitted["product"])
-            & (stats["window_start"] == emitted["window_start"]))
-    (stats.join(emitted, keys, "left_anti").write.mode("errorifexists").parquet(f"{root}/flushed"))
+    return read_partials(spark, f"{root}/closed", WINDOW_SCHEMA)

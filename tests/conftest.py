@@ -1,20 +1,13 @@
-"""Shared fixtures: one local Spark session, data folders and DuckDB comparisons."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ["stock_positions", "stock_readings", "reading_feed", "tweet_users",
-               "tweet_texts", "tweet_authors", "retweets"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -45,71 +38,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as dt
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "tolist"):
-        return tuple(_norm_value(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm_value(x) for x in row) for row in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = con.sql(sql)
-    cols = rel.columns
-    return cols, [tuple(_norm_value(x) for x in row) for row in rel.fetchall()]
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float = 1e-9):
-    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    a = sorted(actual, key=_key)
-    e = sorted(expected, key=_key)
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None, (ra, re_)
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def assert_matches_sql(df, data_dir: str, sql: str, rel_tol: float = 1e-9):
-    con = duck(data_dir)
-    cols, expected = rows_of_duck(con, sql)
-    assert list(df.columns) == list(cols), (df.columns, cols)
-    assert_same_rows(rows_of_spark(df), expected, rel_tol)

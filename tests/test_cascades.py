@@ -4,7 +4,7 @@ import pytest
 
 from stockwave.plans import cascades as cj
 
-from conftest import assert_matches_sql, duck, rows_of_duck, rows_of_spark
+from table_checks import assert_matches_sql, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (cj.first_wave_job, cj.FIRST_WAVE_SQL),

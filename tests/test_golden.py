@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators import cascade, stock
 
-from conftest import assert_same_rows, rows_of_spark
+from table_checks import assert_same_rows, rows_of_spark
 
 POS = "position_id bigint, warehouse string, product string, event_time bigint"
 AMT = "position_id bigint, amount decimal(18,2), event_time bigint"

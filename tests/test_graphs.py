@@ -7,7 +7,7 @@ import pytest
 
 from stockwave.plans import graphs as gj
 
-from conftest import assert_matches_sql, duck, rows_of_spark
+from table_checks import assert_matches_sql, duck, rows_of_spark
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

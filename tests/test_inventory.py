@@ -4,7 +4,7 @@ import pytest
 
 from stockwave.plans import inventory as inv
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 CASES = [
     (inv.current_stock_job, inv.CURRENT_STOCK_SQL),
@@ -49,7 +49,7 @@ def test_reading_outliers(spark, request, which):
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_distinct_products_within_bounds(spark, request, which):
-    from conftest import duck, rows_of_duck, rows_of_spark
+    from table_checks import duck, rows_of_duck, rows_of_spark
     data_dir = request.getfixturevalue(which)
     got = {r[0]: r[1] for r in rows_of_spark(inv.distinct_products_approx_job(spark, data_dir))}
     _, exact = rows_of_duck(duck(data_dir), inv.DISTINCT_PRODUCTS_EXACT_SQL)
@@ -62,7 +62,7 @@ def test_distinct_products_within_bounds(spark, request, which):
 def test_amount_quantiles_within_rank_bounds(spark, request, which):
     import math
     from collections import defaultdict
-    from conftest import duck, rows_of_spark
+    from table_checks import duck, rows_of_spark
     data_dir = request.getfixturevalue(which)
     groups = defaultdict(list)
     for w, p, a in duck(data_dir).sql(
@@ -83,22 +83,44 @@ def test_amount_quantiles_within_rank_bounds(spark, request, which):
 
 
 def test_merge_resumes_after_stop(spark, odd):
-    from stockwave.operators.merge import LatestReadingsTable, arrival_batches
+    from stockwave.operators.merge import LatestReadingsTable
     from stockwave.session import new_run_path
     from stockwave.sources.tables import read_table
     readings = read_table(spark, odd, "stock_readings")
-    bounds = arrival_batches(readings)
     root = new_run_path(spark, "merge-test")
-    table = LatestReadingsTable(spark, root)
-    assert table.apply(readings, bounds, stop_after=3) == 3
+    LatestReadingsTable(spark, root).apply(readings, stop_after=3)
     again = LatestReadingsTable(spark, root)
-    assert again.last_committed() == 3
-    assert again.apply(readings, bounds) == len(bounds) - 1
-    assert_matches_sql(again.read(), odd, inv.CURRENT_STOCK_MERGE_SQL)
-    # After batch 3 the table equals the full computation over readings received so far.
-    from conftest import assert_same_rows, rows_of_spark
-    from pyspark.sql import functions as F
-    from stockwave.operators.merge import merge_latest
-    upto = readings.filter(F.col("received_at") < F.lit(bounds[3][1]))
-    want = merge_latest(again.read(-1), upto)
-    assert_same_rows(rows_of_spark(again.read(3)), rows_of_spark(want))
+    assert again.last_committed() == 2
+    assert_matches_sql(again.apply(readings), odd, inv.CURRENT_STOCK_MERGE_SQL)
+    assert_matches_sql(again.apply(readings), odd, inv.CURRENT_STOCK_MERGE_SQL)
+
+
+def test_merge_takes_readings_that_arrive_later_in_the_same_week(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from stockwave.operators.merge import LatestReadingsTable
+    from stockwave.session import new_run_path
+    from table_checks import rows_of_spark
+    monday = dt.datetime(2026, 3, 9, 8)
+    row = lambda day, amount: (4, Decimal(amount), monday + dt.timedelta(days=day), monday + dt.timedelta(days=day))
+    frame = lambda rows: spark.createDataFrame(
+        rows, "position_id bigint, amount decimal(18,2), event_time timestamp, received_at timestamp")
+    root = new_run_path(spark, "merge-week")
+    first = [row(-9, "3.00"), row(0, "5.00")]
+    assert [r[1] for r in rows_of_spark(LatestReadingsTable(spark, root).apply(frame(first)))] == [5.0]
+    second = LatestReadingsTable(spark, root).apply(frame([*first, row(1, "6.00")]))
+    assert [r[1] for r in rows_of_spark(second)] == [6.0]
+
+
+def test_rollup_without_stock_has_its_total(spark):
+    from stockwave.operators import stock
+    from table_checks import rows_of_spark
+    empty = spark.createDataFrame([], "position_id bigint, warehouse string, product string, amount decimal(18,2)")
+    assert rows_of_spark(stock.warehouse_stock_rollup(empty)) == [("total", None, None, None, 0, 0)]
+
+
+def test_an_empty_product_counts(spark):
+    from stockwave.operators import stock
+    from table_checks import rows_of_spark
+    rows = spark.createDataFrame([("A", ""), ("A", "x"), ("A", None), ("B", None)], "warehouse string, product string")
+    assert sorted(rows_of_spark(stock.distinct_products_approx(rows))) == [("A", 2), ("B", 0)]

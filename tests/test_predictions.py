@@ -11,7 +11,7 @@ from stockwave.operators import models
 from stockwave.plans import predictions as pj
 from stockwave.sources.tables import read_table
 
-from conftest import duck
+from table_checks import duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

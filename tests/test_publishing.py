@@ -12,7 +12,7 @@ from stockwave.plans import publishing as pj
 from stockwave.sources import avro
 from stockwave.sources.feed import EPOCH_MAX, EPOCH_MIN
 
-from conftest import assert_matches_sql, duck, rows_of_spark
+from table_checks import assert_matches_sql, duck, rows_of_spark
 
 CASES = [
     (pj.avro_roundtrip_job, pj.AVRO_ROUNDTRIP_SQL),
@@ -163,7 +163,7 @@ def test_leaderboard_from_published_avro(spark, request, which):
     root = tempfile.mkdtemp(prefix="published-") + "/sets"
     paths = avro.publish_datasets(tables, root)
     board = cj.leaderboard_from_datasets(spark, paths)
-    from conftest import duck, rows_of_duck
+    from table_checks import duck, rows_of_duck
     _, want = rows_of_duck(duck(data_dir), cj.RETWEET_LEADERBOARD_SQL)
     assert rows_of_spark(board) == want
 

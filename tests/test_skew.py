@@ -13,7 +13,7 @@ from stockwave.plans import graphs as gj
 from stockwave.plans import inventory as inv
 from stockwave.session import new_run_path
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 N = 30_000
 

@@ -13,7 +13,7 @@ from stockwave.streaming import retweets as rts
 from stockwave.streaming import stock as sts
 from stockwave.streaming.replay import Backfill, drive, stop_all
 
-from conftest import assert_matches_sql, duck, rows_of_spark
+from table_checks import assert_matches_sql, duck, rows_of_spark
 
 EXACT = [
     (sj.retweet_stream_counts_job, sj.RETWEET_STREAM_COUNTS_SQL),
@@ -74,51 +74,72 @@ def test_stock_window_stats_within_allowance(spark, sf001):
 def test_counts_survive_restart(spark, odd):
     """Stop the queries half way, start them again from the checkpoints, finish."""
     root = new_run_path(spark, "restart-test")
-    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", f"{root}/landing", dt.timedelta(days=7))
-    half = len(bf.bounds) // 2
-    stop_all(drive(bf, lambda: rts.start_retweet_stream_counts(spark, bf.landing, root), 0, half))
-    stop_all(drive(bf, lambda: rts.start_retweet_stream_counts(spark, bf.landing, root), half + 1))
+    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", root)
+    half = len(bf.numbers) // 2
+    stop_all(drive(bf, lambda: rts.start_retweet_stream_counts(spark, bf.landing, root), half))
+    stop_all(drive(bf, lambda: rts.start_retweet_stream_counts(spark, bf.landing, root)))
     assert_matches_sql(rts.read_retweet_stream_counts(spark, root), odd, sj.RETWEET_STREAM_COUNTS_SQL)
 
 
 def test_dedup_survives_restart(spark, odd):
     root = new_run_path(spark, "restart-dedup")
-    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", f"{root}/landing", dt.timedelta(days=7))
-    half = len(bf.bounds) // 2
-    stop_all(drive(bf, lambda: rts.start_retweet_stream_dedup(spark, bf.landing, root), 0, half))
-    stop_all(drive(bf, lambda: rts.start_retweet_stream_dedup(spark, bf.landing, root), half + 1))
+    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", root)
+    half = len(bf.numbers) // 2
+    stop_all(drive(bf, lambda: rts.start_retweet_stream_dedup(spark, bf.landing, root), half))
+    stop_all(drive(bf, lambda: rts.start_retweet_stream_dedup(spark, bf.landing, root)))
     assert_matches_sql(rts.read_retweet_stream_dedup(spark, root), odd, sj.RETWEET_STREAM_DEDUP_SQL)
 
 
 def test_stock_current_survives_restart(spark, odd):
     root = new_run_path(spark, "restart-stock")
-    bf = Backfill(read_table(spark, odd, "stock_readings"), "received_at", f"{root}/landing",
-                  dt.timedelta(days=7))
-    half = len(bf.bounds) // 2
-    stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root), 0, half))
-    stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root), half + 1))
+    bf = Backfill(read_table(spark, odd, "stock_readings"), "received_at", root)
+    half = len(bf.numbers) // 2
+    stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root), half))
+    stop_all(drive(bf, lambda: sts.start_stock_stream_current(spark, bf.landing, root)))
     assert_matches_sql(sts.read_stock_stream_current(spark, root), odd, sj.STOCK_STREAM_CURRENT_SQL)
 
 
-def test_trending_survives_restart(spark, odd):
-    root = new_run_path(spark, "restart-trending")
-    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", f"{root}/landing", dt.timedelta(days=7))
-    half = len(bf.bounds) // 2
-    stop_all(drive(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root), 0, half))
-    stop_all(drive(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root), half + 1))
-    rts.flush_open_windows(spark, bf.landing, root)
-    got = rows_of_spark(rts.read_trending_messages_stream(spark, root))
-    keys = [(r[0], r[1]) for r in got]
-    assert len(keys) == len(set(keys))
-    rows = duck(odd).sql("""
-        SELECT timezone('UTC', date_trunc('hour', timezone('UTC', retweeted_at))) AS w, message_id,
-               COUNT(*) FILTER (WHERE received_at <= retweeted_at + INTERVAL 30 MINUTE), COUNT(*)
-        FROM retweets GROUP BY 1, 2""").fetchall()
-    want = {(w.astimezone(dt.timezone.utc).replace(tzinfo=None), m): (a, b) for w, m, a, b in rows}
-    for w, m, n in got:
-        on_time, total = want[(w, m)]
-        assert on_time <= n <= total
-    assert all(k in set(keys) for k, (a, _) in want.items() if a > 0)
+@pytest.mark.parametrize("job,sql", EXACT, ids=[c[0].__name__ for c in EXACT])
+def test_job_resumes_on_its_run_folder(spark, odd, job, sql, monkeypatch):
+    """A job that stops after an interval landed, but before it was processed, goes on in the next call."""
+    root = new_run_path(spark, "resumed-job")
+    land = Backfill.land
+
+    def failing(self, index):
+        land(self, index)
+        if index == 2:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(Backfill, "land", failing)
+    with pytest.raises(RuntimeError):
+        job(spark, odd, root)
+    stop_all(spark.streams.active)
+    monkeypatch.setattr(Backfill, "land", land)
+    assert_matches_sql(job(spark, odd, root), odd, sql)
+    assert_matches_sql(job(spark, odd, root), odd, sql)
+
+
+def _retweets(spark, folder, rows):
+    schema = "user_id bigint, subscriber_id bigint, message_id bigint, retweeted_at timestamp, received_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/retweets.parquet")
+
+
+def test_row_with_a_wrong_clock_closes_nothing(spark):
+    """One retweet dated two weeks ahead leaves the on-time rows after it counted; the rows are made up for the test."""
+    folder = new_run_path(spark, "wrong-clock")
+    day = dt.datetime(2026, 3, 3, 12, 5)
+    later = [day + dt.timedelta(days=7 * i) for i in range(3)]
+    rows = [(1, 2, 5, day + dt.timedelta(days=14), day)]
+    rows += [(1, 3 + i, 5, t, t + dt.timedelta(minutes=i)) for t in later for i in range(3)]
+    _retweets(spark, folder, rows)
+    got = {(w, m): n for w, m, n in rows_of_spark(sj.trending_messages_stream_job(spark, folder))}
+    assert got == {(t.replace(minute=0), 5): 3 + (t == later[2]) for t in later}
+
+
+def test_windows_come_from_the_stream_alone(spark, odd, monkeypatch):
+    """Without any batch result there is no window: nothing recounts the landed rows."""
+    monkeypatch.setattr(rts, "partial_sink", lambda root, transform: lambda batch, number: None)
+    assert sj.trending_messages_stream_job(spark, odd).count() == 0
 
 
 def test_partial_sink_is_idempotent_and_ignores_cut_attempts(spark):
@@ -139,8 +160,8 @@ def test_partial_sink_is_idempotent_and_ignores_cut_attempts(spark):
 def test_first_wave_counts_survive_restart(spark, odd):
     root = new_run_path(spark, "restart-first-wave")
     authors = read_table(spark, odd, "tweet_authors")
-    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", f"{root}/landing", dt.timedelta(days=7))
-    half = len(bf.bounds) // 2
-    stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors), 0, half))
-    stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors), half + 1))
+    bf = Backfill(read_table(spark, odd, "retweets"), "received_at", root)
+    half = len(bf.numbers) // 2
+    stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors), half))
+    stop_all(drive(bf, lambda: rts.start_first_wave_stream_counts(spark, bf.landing, root, authors)))
     assert_matches_sql(rts.read_first_wave_stream_counts(spark, root), odd, sj.FIRST_WAVE_STREAM_COUNTS_SQL)

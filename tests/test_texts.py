@@ -9,7 +9,7 @@ from stockwave.functions.text import normalize_text_value
 from stockwave.operators.similarity import near_duplicate_texts
 from stockwave.plans import texts as tj
 
-from conftest import duck, rows_of_spark
+from table_checks import duck, rows_of_spark
 
 
 def _norm_rows(data_dir):
