@@ -59,7 +59,11 @@ class ToxicityScorer:
 
 def fit(grams: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, width: int = 8, epochs: int = 3,
         rate: float = 0.03, batch: int = 64, decay: float = 1e-5) -> ToxicityModel:
-    """Train embeddings and softmax together with Adam on texts given as distinct n-grams and their shares."""
+    """Train embeddings and softmax together with Adam on texts given as distinct n-grams and their shares.
+
+    Few texts are gone over more often than ``epochs``, so that there are 300 steps at least.
+    """
+    epochs = max(epochs, -(-300 * batch // len(labels)))
     rng = np.random.default_rng(11)
     e = rng.normal(0, 0.1, (1 << BITS, width)).astype(np.float32)
     w = np.stack([-np.ones(width), np.ones(width)], 1).astype(np.float32) * 0.3

@@ -60,8 +60,12 @@ class RuleMasks:
                     else:
                         steps.append(within if c == "?" else np.arange(kinds) == letters.index(c))
                         stays.append(none)
-            self.last.append(len(steps) - 1)
-            stays[-1] = anything if rule.path else stays[-1]
+            self.last.append([len(steps) - 1])
+            if not rule.path:  # fits at the host's end, and after it once the path begins
+                steps.append(np.arange(kinds) == slash)
+                stays.append(none)
+                self.last[-1].append(len(steps) - 1)
+            stays[-1] = anything
         self.words = len(steps) // 64 + 1
         self.step, self.stay = self._packed(steps, kinds), self._packed(stays, kinds)
         self.start = self._packed([np.array([i in self.first]) for i in range(len(steps))], 1)[0]
@@ -90,8 +94,8 @@ class RuleMasks:
             state[:n] = (moved & self.step[read]) | (own & self.stay[read])
         found = np.full(len(urls), -1)
         for i in reversed(range(len(self.rules))):
-            word, bit = divmod(self.last[i], 64)
-            found[order[(state[:, word] >> np.uint64(bit)) & np.uint64(1) != 0]] = i
+            for word, bit in (divmod(b, 64) for b in self.last[i]):
+                found[order[(state[:, word] >> np.uint64(bit)) & np.uint64(1) != 0]] = i
         return found
 
 
