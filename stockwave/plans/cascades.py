@@ -6,13 +6,15 @@ tests compare the jobs with them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwave.operators import cascade as cas
 from stockwave.operators import retweet_stats as rs
-from stockwave.session import save_table
-from stockwave.sources.avro import read_avro
+from stockwave.session import new_run_path, save_table
+from stockwave.sources.avro import publish_datasets, read_avro
 from stockwave.sources.tables import read_table
 
 
@@ -50,17 +52,18 @@ def enrich_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              _t(spark, data_dir, "tweet_users"), _t(spark, data_dir, "tweet_texts"))
 
 
+def _leaderboard(t: dict[str, DataFrame], waves: tuple[int, ...], k: int = 10) -> DataFrame:
+    counts = cas.wave_counts(t["tweet_authors"], t["retweets"], max(waves))
+    tagged = [counts[hop].select(F.lit(cas.WAVE_NAMES[hop]).alias("wave"), "*") for hop in waves]
+    return cas.leaderboard(reduce(DataFrame.unionByName, tagged), t["tweet_users"], t["tweet_texts"], k)
+
+
+CASCADE_TABLES = ("tweet_users", "tweet_texts", "tweet_authors", "retweets")
+
+
 def _board(spark: SparkSession, data_dir: str, waves: tuple[int, ...]) -> DataFrame:
     """Leaderboard of the given waves, reading the tables with their stored schemas."""
-    authors = _t(spark, data_dir, "tweet_authors", declared=False)
-    retweets = _t(spark, data_dir, "retweets", declared=False)
-    counts = cas.wave_counts(authors, retweets, max(waves))
-    tagged = None
-    for hop in waves:
-        part = counts[hop].select(F.lit(cas.WAVE_NAMES[hop]).alias("wave"), "*")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return cas.leaderboard(tagged, _t(spark, data_dir, "tweet_users", declared=False),
-                           _t(spark, data_dir, "tweet_texts", declared=False))
+    return _leaderboard({name: _t(spark, data_dir, name, declared=False) for name in CASCADE_TABLES}, waves)
 
 
 def leaderboard_from_datasets(spark: SparkSession, paths: dict[str, str], waves: tuple[int, ...] = (1, 2),
@@ -70,13 +73,13 @@ def leaderboard_from_datasets(spark: SparkSession, paths: dict[str, str], waves:
     ``paths`` names the folders of ``tweet_users``, ``tweet_texts``,
     ``tweet_authors`` and ``retweets``, as written by publishing.
     """
-    t = {name: read_avro(spark, path) for name, path in paths.items()}
-    counts = cas.wave_counts(t["tweet_authors"], t["retweets"], max(waves))
-    tagged = None
-    for hop in waves:
-        part = counts[hop].select(F.lit(cas.WAVE_NAMES[hop]).alias("wave"), "*")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return cas.leaderboard(tagged, t["tweet_users"], t["tweet_texts"], k)
+    return _leaderboard({name: read_avro(spark, path) for name, path in paths.items()}, waves, k)
+
+
+def leaderboard_from_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-wave leaderboard over Avro datasets, published from the stored tables first."""
+    tables = {name: _t(spark, data_dir, name, declared=False) for name in CASCADE_TABLES}
+    return leaderboard_from_datasets(spark, publish_datasets(tables, new_run_path(spark, "leaderboard-datasets")))
 
 
 def retweet_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

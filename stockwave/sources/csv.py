@@ -25,24 +25,26 @@ POSITIONS_CSV = T.StructType([
 ])
 
 
+# Strings come back exactly as stored: quotes are doubled, line breaks quoted, and an empty string is
+# told from a NULL by the quotes around nothing, which are read as a character that no code holds.
+_EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\x01"
+
+
 def write_positions_csv(positions: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the registry as CSV files with a header; times as epoch seconds, NULL empty."""
-    out = positions.select(F.col("position_id").cast("bigint"), "warehouse", "product",
-                           F.unix_seconds("event_time").alias("event_time"))
-    # Codes are kept exactly as stored, surrounding spaces included.
-    (out.write.mode(mode).option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Write the registry as CSV files with a header; times as epoch seconds, NULL as nothing."""
+    out = positions.select(F.col("position_id").cast("bigint").alias("positionId"), "warehouse", "product",
+                           F.unix_seconds("event_time").alias("eventTime"))
+    out.write.mode(mode).options(**_EXACT).csv(path)
 
 
 def read_positions_csv(spark: SparkSession, path: str, schema: T.StructType | None = POSITIONS_CSV) -> DataFrame:
-    """Read registry CSVs (id, warehouse, product, epoch-second time) into the registry schema.
-
-    Strings are kept exactly: no trimming, and an empty field is NULL.
-    """
-    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False)
+    """Read registry CSVs (id, warehouse, product, epoch-second time) into the registry schema."""
+    reader = spark.read.options(**_EXACT).option("multiLine", True).option("emptyValue", _EMPTY)
     raw = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
-    return raw.select(F.col("position_id").cast("bigint").alias("position_id"), "warehouse", "product",
+    raw = raw.toDF("position_id", "warehouse", "product", "event_time")
+    text = lambda c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c)
+    return raw.select(F.col("position_id").cast("bigint").alias("position_id"), text("warehouse"), text("product"),
                       F.timestamp_seconds(F.col("event_time").cast("bigint")).alias("event_time"))
 
 

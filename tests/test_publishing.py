@@ -115,7 +115,10 @@ def test_feed_odd_lines(spark):
             ("f.csv", 10, "7,-3,1700000000000"),
             ("f.csv", 11, "7,3,2026-03-02T00:00:00Z"),
             ("f.csv", 12, "99999999999999999999,3,1700000000"),
-            ("f.csv", 13, "-7,-0.01,946684800")]
+            ("f.csv", 13, "-7,-0.01,946684800"),
+            ("f.csv", 14, "7\r,3,1700000000"),
+            ("f.csv", 15, "7,3\n,1700000000"),
+            ("f.csv", 16, "7,3,1700000000\r")]
     feed = spark.createDataFrame(rows, "feed_file string, line_no bigint, line string")
     from stockwave.sources import feed as fd
     classified = {r["line_no"]: r["reason"] for r in fd.classify_feed(feed).collect()}
@@ -179,3 +182,13 @@ def test_stock_from_csv_files(spark, request, which):
     from stockwave.plans.inventory import AMOUNT_STATS_SQL, CURRENT_STOCK_SQL
     assert_matches_sql(inv.current_stock_from_csv(spark, f"{root}/r", f"{root}/p"), data_dir, CURRENT_STOCK_SQL)
     assert_matches_sql(inv.amount_stats_from_csv(spark, f"{root}/r", f"{root}/p"), data_dir, AMOUNT_STATS_SQL)
+
+
+def test_codes_survive_csv_files(spark):
+    from stockwave.sources import csv as csv_io
+    codes = ["", None, " a ", 'q"uo\\"te', "c,omma", "line\nbreak", "\\", '"']
+    rows = [(i, c, codes[-i], None) for i, c in enumerate(codes, 1)]
+    root = tempfile.mkdtemp(prefix="codes-csv-")
+    frame = spark.createDataFrame(rows, "position_id bigint, warehouse string, product string, event_time timestamp")
+    csv_io.write_positions_csv(frame, f"{root}/p")
+    assert sorted(map(tuple, csv_io.read_positions_csv(spark, f"{root}/p").collect())) == rows
