@@ -101,7 +101,8 @@ def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
     strong, weak = (F.flatten(F.array(*[spans_of(text, k) for k in kinds])) for kinds in (STRONG, WEAK))
     scanned = docs.select(F.struct(*keep).alias("doc"), F.sha2(text, 256).alias("key"),
                           F.array_sort(strong).alias("strong"), weak.alias("weak"))
-    linked = save_table(linked_parts(scanned.filter(F.size("weak") > 0).select("key", "strong", "weak")), "linked-parts")
+    parts = save_table(scanned.filter(F.size("weak") > 0).select("key", "strong", "weak").distinct(), "weak-parts")
+    linked = save_table(linked_parts(parts), "linked-parts")
     every = F.when(F.col("linked").isNull(), F.col("strong")).otherwise(F.array_sort(F.concat("strong", "linked")))
     return (scanned.drop("weak").join(linked, "key", "left").select("doc", "strong", every.alias("spans")))
 
