@@ -125,7 +125,7 @@ def learn(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
     return fit(x[keep], [r["lang"] for r, k in zip(rows, keep) if k])
 
 
-def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.02) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.002) -> DataFrame:
     """(doc_id, lang_pred, score, ambiguous) for every row of ``docs``.
 
     A null text, an empty one or one without a letter is ``und`` with score 0.
@@ -148,7 +148,7 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.02) -> Dat
         run, "doc_id bigint, lang_pred string, score double, ambiguous boolean")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, margin: float = 0.02) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, margin: float = 0.002) -> DataFrame:
     """``docs`` without the rows whose language is unknown or ambiguous."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
