@@ -93,7 +93,7 @@ def packed_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all sources to target weights takes of every document, in the order of the mix."""
-    queued = mixing.queue(read_table(spark, data_dir, "documents"))
+    queued = mixing.queue(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return queued.sort(mixing.virtual_finish()).select("doc.doc_id", "size", "source_size", "target", "taken")
 
 

@@ -56,8 +56,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
 
 
 def queue(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 17,
-          slots: int = 1024) -> DataFrame:
-    """Every row of ``docs``, as column ``doc``, with its place in the mix.
+          slots: int = 1024, keep: list[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` with its place in the mix; column ``doc`` holds its columns, or those in ``keep``.
 
     Adds size, source_size, target, ``ends`` (words of its source up to its
     end) and ``taken`` (words that the mix takes of it, repeats counted).  The
@@ -66,7 +66,7 @@ def queue(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3
     of those before, so no task sees a whole source.  A null text has size 0
     and is never taken; null sources are one source.
     """
-    row = F.struct(*docs.columns)
+    row = F.struct(*(keep or docs.columns))
     sized = docs.select(row.alias("doc"), docs["source"].alias("source"), word_count(docs["text"]).alias("size"),
                         F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("draw"))
     sized = sized.withColumn("slot", F.pmod(F.col("draw"), F.lit(slots)).cast("int"))

@@ -57,9 +57,9 @@ class ToxicityScorer:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def fit(grams: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, width: int = 8, epochs: int = 3,
+def fit(grams: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarray, width: int = 8, epochs: int = 3,
         rate: float = 0.03, batch: int = 64, decay: float = 1e-5) -> ToxicityModel:
-    """Train embeddings and softmax together with Adam on texts given as distinct n-grams and their shares.
+    """Train embeddings and softmax together with Adam on texts given as distinct n-grams and their counts.
 
     Few texts are gone over more often than ``epochs``, so that there are 300 steps at least.
     """
@@ -77,7 +77,7 @@ def fit(grams: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, w
             rows = order[at:at + batch]
             step += 1
             gram = np.concatenate([grams[i] for i in rows])
-            share = np.concatenate([shares[i] for i in rows])[:, None]
+            share = np.concatenate([counts[i] / counts[i].sum(dtype=np.float32) for i in rows])[:, None]
             starts = np.cumsum([0] + [len(grams[i]) for i in rows[:-1]])
             mean = np.add.reduceat(e[gram] * share, starts)
             z = mean @ w + b
@@ -134,9 +134,8 @@ def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows
         share = float(y.mean()) if len(y) else 0.0
         bias = np.log(np.clip([1 - share, share], 1e-3, 1)).astype(np.float32)
         return ToxicityModel(np.zeros((1 << BITS, 1), np.float32), np.zeros((1, 2), np.float32), bias)
-    grams = [np.frombuffer(r["grams"], "<u4").astype(np.int32) for r in rows]
-    times = [np.frombuffer(r["counts"], "<u2").astype(np.float32) for r in rows]
-    return fit(grams, [t / t.sum() for t in times], y)
+    # Views of the bytes received: shares are worked out a batch at a time, to keep the driver small.
+    return fit([np.frombuffer(r["grams"], "<u4") for r in rows], [np.frombuffer(r["counts"], "<u2") for r in rows], y)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
