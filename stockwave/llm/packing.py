@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.llm.tokens import Encoder, text_batches, tokenizer_json
+from stockwave.llm.tokens import shared_encoder, text_batches, tokenizer_json
 
 # A piece is (doc_id, start in its document, ids as bytes, tokens of its document).
 Piece = tuple
@@ -92,7 +92,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id: int = 0
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(definition.value), Packer(size)
+        encoder, packer = shared_encoder(definition.value), Packer(size)
         base = TaskContext.get().partitionId() << 36
         rows, number = [], 0
 

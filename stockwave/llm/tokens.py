@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -150,6 +151,12 @@ class Counter(Encoder):
         return [next(uncut) if c is None else start[c[0]] + sum(map(after.__getitem__, c[1:])) for c in cut]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks that a worker runs, so that known chunks stay known."""
+    return Encoder(definition)
+
+
 def text_batches(batch: pa.RecordBatch, column: int, size: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Row ranges of a batch that hold about ``size`` bytes of text each."""
     at, held = 0, 0
