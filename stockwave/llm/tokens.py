@@ -3,14 +3,15 @@
 Such a tokenizer cuts a text into pre-tokens and merges bytes only within
 them, and no pre-token goes on from a visible character into white space.  A
 text may therefore be cut before any space that follows a visible character,
-and each distinct chunk needs to be encoded only once per worker.
+and a chunk or pre-token that a worker has seen before is only looked up.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -23,8 +24,12 @@ from pyspark.sql import functions as F
 # White space by Unicode's definition, which the pre-tokenizer's pattern follows.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
 WHITE_BEFORE_SPACE = [w + " " for w in WHITE]
-# The public pattern by which byte-level BPE cuts a text into pre-tokens.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The public pattern by which byte-level BPE cuts a text into pre-tokens, for ASCII texts.
+ASCII_PRE_TOKEN = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                             r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+# Byte-level BPE writes control characters and spaces as visible ones.
+ASCII_AS_VISIBLE = {b: 256 + b for b in range(33)} | {127: 289}
+LONG = 64
 
 
 def tokenizer_json(path: str) -> str:
@@ -32,123 +37,101 @@ def tokenizer_json(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+class Learned(dict):
+    """Results for strings, worked out when first looked up; at most ``limit`` are kept, and none of a long string."""
+
+    def __init__(self, work: Callable[[str], object], limit: int):
+        super().__init__()
+        self.work, self.limit = work, limit
+
+    def __missing__(self, string: str) -> object:
+        result = self.work(string)
+        if len(string) <= LONG:
+            if len(self) >= self.limit:
+                self.clear()
+            self[string] = result
+        return result
+
+
 class Encoder:
-    """Ids of whole texts, with the ids of chunks seen before kept in memory, ``cache`` of them at most."""
+    """Ids of whole texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str, cache: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        if json.loads(definition)["pre_tokenizer"]["type"] != "ByteLevel":
+        parts = json.loads(definition)
+        if parts["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("the tokenizer's pre_tokenizer must be ByteLevel")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.limit = cache
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes that each id stands for
-        for token, i in vocabulary.items():
-            self.width[i] = len(token)
-        self.after_space: dict[str, bytes] = {}
-        self.at_start: dict[str, bytes] = {}
-
-    def encode_apart(self, strings: list[str]) -> list[np.ndarray]:
-        """Ids of each string on its own, encoded together in long runs.
-
-        Strings are joined so that each one starts with white space after a
-        visible character, with a line break put in front where it is missing.
-        """
-        out: list[np.ndarray | None] = [None] * len(strings)
-        joined = []
-        for i, s in enumerate(strings):
-            if not s or s[-1] in WHITE:
-                out[i] = np.array(self.tokenizer.encode(s, add_special_tokens=False).ids, np.uint32)
-            else:
-                joined.append(i)
-        for at in range(0, len(joined), 20_000):
-            part = joined[at:at + 20_000]
-            led = [strings[i][0] not in WHITE for i in part]
-            text = "".join("\n" + strings[i] if lead else strings[i] for i, lead in zip(part, led))
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            ends = np.cumsum([len(strings[i].encode("utf-8", "replace")) + lead for i, lead in zip(part, led)])
-            cuts = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
-            for i, lead, a, b in zip(part, led, [0, *cuts[:-1].tolist()], cuts.tolist()):
-                out[i] = ids[a + lead:b]
-        return out
-
-    def learn(self, chunks: set[str], known: dict, lead: str) -> None:
-        new = sorted(chunks.difference(known))
-        known.update(zip(new, (x.tobytes() for x in self.encode_apart([lead + c for c in new]))))
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        self.cut, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
+        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.packed = [i.to_bytes(4, "little") for i in range(max(self.vocabulary.values()) + 1)]
+        self.merged = Learned(self.merge, cache)
+        self.at_start = Learned(self.of_string, cache // 10)
+        self.after_space = Learned(lambda chunk: self.of_string(" " + chunk), cache)
+
+    def pre_tokens(self, string: str) -> list[str]:
+        """The string's pre-tokens; those of other than ASCII strings as the library writes their bytes."""
+        return ASCII_PRE_TOKEN.findall(string) if string.isascii() else [p for p, _ in self.cut(string)]
+
+    def merge(self, pre_token: str) -> bytes:
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(pre_token.translate(ASCII_AS_VISIBLE))])
+
+    def of_string(self, string: str) -> bytes:
+        return b"".join(map(self.merged.__getitem__, self.pre_tokens(string)))
+
+    def whole_text(self, text: str) -> bytes:
+        """The library's own way, which also finds special tokens."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; special strings count as special tokens."""
-        if len(self.after_space) > self.limit:
-            self.after_space.clear()
-        if len(self.at_start) > self.limit // 10:
-            self.at_start.clear()
-        cut = [None if any(w in t for w in WHITE_BEFORE_SPACE) else t.split(" ") for t in (t or "" for t in texts)]
-        self.learn({c[0] for c in cut if c}, self.at_start, "")
-        self.learn(set().union(*(c[1:] for c in cut if c)), self.after_space, " ")
-        for text, chunks in zip(texts, cut):
-            if chunks is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        """Each text's ids; special strings count as special tokens, a null text as empty."""
+        for text in texts:
+            text = text or ""
+            if any(s in text for s in self.special):
+                yield self.whole_text(text)
+            elif any(w in text for w in WHITE_BEFORE_SPACE):
+                yield self.of_string(text)
             else:
-                first = chunks[0]
-                chunks[0] = ""
-                yield self.at_start[first] + b"".join(map(self.after_space.__getitem__, chunks[1:]))
+                first, *chunks = text.split(" ")
+                yield self.at_start[first] + b"".join(map(self.after_space.__getitem__, chunks))
 
 
 class Counter(Encoder):
     """Token counts by the whole-token shortcut.
 
-    Most pre-tokens are vocabulary strings that the tokenizer leaves whole.
-    Which ones is proven once, by encoding every vocabulary string alone; such
+    Most pre-tokens are vocabulary strings that the model leaves whole.  Which
+    ones is proven once, by merging every vocabulary string alone; such
     pre-tokens count as one token each, and only the others are merged.
     """
 
     def __init__(self, definition: str, cache: int = 1_000_000):
-        import regex
-
         super().__init__(definition, cache)
-        self.pattern = regex.compile(PRE_TOKEN)
-        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
-        size = len(self.width)
-        strings = [s for s in self.tokenizer.decode_batch([[i] for i in range(size)], skip_special_tokens=False)
-                   if s and "�" not in s and s not in self.special]
-        self.whole = {s for s, e in zip(strings, self.tokenizer.encode_batch(strings, add_special_tokens=False))
-                      if len(e.ids) == 1 and self.pattern.findall(s) == [s]}
-        self.counts_after_space: dict[str, int] = {}
-        self.counts_at_start: dict[str, int] = {}
-
-    def count_apart(self, strings: list[str]) -> list[int]:
-        """Tokens of each string on its own."""
-        totals, rest = [0] * len(strings), []
-        for i, s in enumerate(strings):
-            if any(x in s for x in self.special):
-                totals[i] = len(self.tokenizer.encode(s, add_special_tokens=False).ids)
-                continue
-            for p in self.pattern.findall(s):
-                if p in self.whole:
-                    totals[i] += 1
-                else:
-                    rest.append((i, p))
-        for (i, _), ids in zip(rest, self.encode_apart([p for _, p in rest])):
-            totals[i] += len(ids)
-        return totals
+        whole = [s for s in self.vocabulary if s not in self.special and len(self.model.tokenize(s)) == 1]
+        space = chr(ASCII_AS_VISIBLE[ord(" ")])
+        self.whole = {*whole, *(s.replace(space, " ") for s in whole)}
+
+    def merge(self, pre_token: str) -> int:
+        return len(self.model.tokenize(pre_token.translate(ASCII_AS_VISIBLE)))
+
+    def of_string(self, string: str) -> int:
+        return sum([1 if p in self.whole else self.merged[p] for p in self.pre_tokens(string)])
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Number of tokens of each text."""
-        after, start = self.counts_after_space, self.counts_at_start
-        if len(after) > self.limit:
-            after.clear()
-        if len(start) > self.limit // 10:
-            start.clear()
-        texts = [t or "" for t in texts]
-        cut = [None if any(w in t for w in WHITE_BEFORE_SPACE) else t.split(" ") for t in texts]
-        for known, lead, seen in ((start, "", {c[0] for c in cut if c}),
-                                  (after, " ", set().union(*(c[1:] for c in cut if c)))):
-            new = sorted(seen.difference(known))
-            known.update(zip(new, self.count_apart([lead + c for c in new])))
-        uncut = iter(self.count_apart([t for t, c in zip(texts, cut) if c is None]))
-        return [next(uncut) if c is None else start[c[0]] + sum(map(after.__getitem__, c[1:])) for c in cut]
+        totals = []
+        for text in texts:
+            text = text or ""
+            if any(s in text for s in self.special):
+                totals.append(len(self.whole_text(text)) // 4)
+            elif any(w in text for w in WHITE_BEFORE_SPACE):
+                totals.append(self.of_string(text))
+            else:
+                first, *chunks = text.split(" ")
+                totals.append(self.at_start[first] + sum(map(self.after_space.__getitem__, chunks)))
+        return totals
 
 
 @lru_cache(maxsize=1)
@@ -157,6 +140,12 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+@lru_cache(maxsize=1)
+def shared_counter(definition: str) -> Counter:
+    """The same for counts."""
+    return Counter(definition)
+
+
 def text_batches(batch: pa.RecordBatch, column: int, size: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Row ranges of a batch that hold about ``size`` bytes of text each."""
     at, held = 0, 0
@@ -174,7 +163,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(definition.value)
+        counter = shared_counter(definition.value)
         for batch in batches:
             for a, b in text_batches(batch, 1):
                 part = batch.slice(a, b - a)
