@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockwave.operators.latest import latest_rows
+from stockwave.session import save_table
 
 KEY = "position_id"
 
@@ -325,3 +326,53 @@ def warehouse_turnover(readings: DataFrame, positions: DataFrame) -> DataFrame:
     joined = per_day.join(positions.select(KEY, "warehouse"), KEY, "inner")
     return joined.groupBy("warehouse", "day").agg(
         F.sum("n").alias("changes"), F.sum("s").cast(T.DecimalType(38, 2)).alias("turnover"))
+
+
+def stockout_periods(readings: DataFrame) -> DataFrame:
+    """When each position ran out of stock and when it was filled again: (position_id, started_at, ended_at).
+
+    A position turns at a point where it becomes empty (zero or less) or is
+    no longer so.  Turns alternate, so the one before a refill is the start of
+    its period; a last turn to empty is a period still open (NULL end).
+    Readings without a position, time or amount are left out.
+    """
+    points = reading_deltas(readings.filter(F.col("amount").isNotNull()))
+    was_empty = F.coalesce(F.col("amount") - F.col("delta") <= 0, F.lit(False))
+    turns = save_table(points.filter((F.col("amount") <= 0) != was_empty).select(KEY, "event_time", "amount"), "stock_turns")
+    closed = reading_deltas(turns).filter(F.col("amount") > 0).select(
+        KEY, F.col("prev_event_time").alias("started_at"), F.col("event_time").alias("ended_at"))
+    last = turns.groupBy(KEY).agg(F.max(F.struct("event_time", "amount")).alias("last"))
+    still_open = last.filter(F.col("last.amount") <= 0).select(
+        KEY, F.col("last.event_time").alias("started_at"), F.lit(None).cast("timestamp").alias("ended_at"))
+    return closed.unionByName(still_open)
+
+
+def readings_by_registration(readings: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every reading with the registration of its position that held when it was taken.
+
+    That is the newest one at or before the reading; several different ones at
+    that time give a row each, and a reading without any has NULLs.  The
+    newest time is sought among the registrations of the reading's UTC day
+    first and then taken from the position's earlier days, so no task has to
+    sort a whole position.
+    """
+    registered = save_table(positions.filter(F.col(KEY).isNotNull() & F.col("event_time").isNotNull())
+                            .select(KEY, "warehouse", "product", F.col("event_time").alias("registered_at")).distinct(),
+                            "registrations")
+    placed = F.col(KEY).isNotNull() & F.col("event_time").isNotNull()
+    rows = readings.select(KEY, "amount", "event_time")
+    times = registered.select(KEY, F.lit(None).cast(rows.schema["amount"].dataType).alias("amount"),
+                              F.col("registered_at").alias("event_time"), F.col("registered_at").alias("at")).distinct()
+    both = (rows.filter(placed).withColumn("at", F.lit(None).cast("timestamp")).withColumn("is_reading", F.lit(True))
+            .unionByName(times.withColumn("is_reading", F.lit(False))).withColumn("day", utc_day("event_time")))
+    earlier = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(KEY, "day").agg(F.max("at").alias("at"))
+               .select(KEY, "day", F.max("at").over(earlier).alias("carried")))
+    so_far = Window.partitionBy(KEY, "day").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = (both.withColumn("at", F.max("at").over(so_far)).filter("is_reading").join(carried, [KEY, "day"])
+             .select(KEY, "amount", "event_time", F.coalesce("at", "carried").alias("registered_at")))
+    unplaced = rows.filter(~placed).withColumns({
+        "warehouse": F.lit(None).cast("string"), "product": F.lit(None).cast("string"),
+        "registered_at": F.lit(None).cast("timestamp")})
+    return (dated.join(registered, [KEY, "registered_at"], "left")
+            .select(KEY, "amount", "event_time", "warehouse", "product", "registered_at").unionByName(unplaced))

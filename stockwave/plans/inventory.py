@@ -160,6 +160,17 @@ def warehouse_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.warehouse_turnover(_readings(spark, data_dir), _positions(spark, data_dir))
 
 
+def stockout_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each position was out of stock."""
+    return ops.stockout_periods(_readings(spark, data_dir))
+
+
+def readings_by_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the warehouse and product that its position had at the time, written as a table."""
+    result = ops.readings_by_registration(_readings(spark, data_dir), _positions(spark, data_dir))
+    return save_table(result, "readings_by_registration")
+
+
 def current_stock_from_csv(spark: SparkSession, readings_path: str, positions_path: str) -> DataFrame:
     """Current stock from CSV files of readings and positions (ids, amounts, epoch seconds)."""
     return ops.current_stock(read_readings_csv(spark, readings_path), read_positions_csv(spark, positions_path))
@@ -386,3 +397,31 @@ FROM d JOIN stock_positions p ON d.position_id = p.position_id
 WHERE d.delta IS NOT NULL
 GROUP BY 1, 2
 """
+
+STOCKOUT_PERIODS_SQL = """
+WITH pts AS (
+  SELECT position_id, event_time, MAX(amount) <= 0 AS is_out FROM stock_readings
+  WHERE position_id IS NOT NULL AND event_time IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2
+),
+flagged AS (
+  SELECT *, COALESCE(LAG(is_out) OVER (PARTITION BY position_id ORDER BY event_time), FALSE) AS was_out FROM pts
+),
+turns AS (
+  SELECT position_id, event_time AS started_at, is_out,
+         LEAD(event_time) OVER (PARTITION BY position_id ORDER BY event_time) AS ended_at
+  FROM flagged WHERE is_out <> was_out
+)
+SELECT position_id, started_at, ended_at FROM turns WHERE is_out
+"""
+
+READINGS_BY_REGISTRATION_SQL = """
+WITH regs AS (SELECT DISTINCT position_id, warehouse, product, event_time FROM stock_positions),
+r AS (SELECT ROW_NUMBER() OVER () AS n, position_id, amount, event_time FROM stock_readings),
+held AS (
+  SELECT r.n, MAX(regs.event_time) AS registered_at
+  FROM r JOIN regs ON r.position_id = regs.position_id AND regs.event_time <= r.event_time GROUP BY r.n
+)
+SELECT r.position_id, r.amount, r.event_time, regs.warehouse, regs.product, regs.event_time AS registered_at
+FROM r LEFT JOIN held ON r.n = held.n
+LEFT JOIN regs ON regs.position_id = r.position_id AND regs.event_time = held.registered_at
+"""

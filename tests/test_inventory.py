@@ -31,6 +31,8 @@ CASES = [
     (inv.position_history_job, inv.POSITION_HISTORY_SQL),
     (inv.position_reading_gaps_job, inv.POSITION_READING_GAPS_SQL),
     (inv.warehouse_turnover_job, inv.WAREHOUSE_TURNOVER_SQL),
+    (inv.stockout_periods_job, inv.STOCKOUT_PERIODS_SQL),
+    (inv.readings_by_registration_job, inv.READINGS_BY_REGISTRATION_SQL),
 ]
 
 
