@@ -56,20 +56,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
 
 
 def queue(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 17,
-          slots: int = 1024, keep: list[str] | None = None) -> DataFrame:
+          slots: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Every row of ``docs`` with its place in the mix; column ``doc`` holds its columns, or those in ``keep``.
 
     Adds size, source_size, target, ``ends`` (words of its source up to its
     end) and ``taken`` (words that the mix takes of it, repeats counted).  The
     shuffled order comes from a hash of id and text, so reruns agree.  A source
     is counted in ``slots`` parts first, and each part continues from the sum
-    of those before, so no task sees a whole source.  A null text has size 0
+    of those before, so no task sees a whole source.  Parts are ranges of the
+    shuffled order, so their number, by default four for each shuffle partition
+    and 1024 at least, doesn't change the mix.  A null text has size 0
     and is never taken; null sources are one source.
     """
+    slots = slots or max(1024, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     row = F.struct(*(keep or docs.columns))
     sized = docs.select(row.alias("doc"), docs["source"].alias("source"), word_count(docs["text"]).alias("size"),
                         F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("draw"))
-    sized = sized.withColumn("slot", F.pmod(F.col("draw"), F.lit(slots)).cast("int"))
+    sized = sized.withColumn("slot", F.floor((F.shiftright("draw", 32) + (1 << 31)) * slots / float(1 << 32)).cast("int"))
     parts = save_table(sized.groupBy("source", "slot").agg(F.sum("size").alias("size")), "mix-slots")
     targets = save_table(source_targets(parts, weights, most), "mix-targets")
     earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
