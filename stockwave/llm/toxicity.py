@@ -4,10 +4,15 @@ A text is the average of the embeddings of its hashed character n-grams; a
 softmax over a linear map of that average gives the odds of either label.
 Embeddings and map are trained jointly.  A misspelling never seen in training
 still shares most n-grams, and so most of its meaning, with the word it hides.
+
+A word counts as often as the root of its number in the text, so that a line
+repeated many times doesn't drown the rest.  A fixed number of neutral n-grams
+joins every average, so that a few odd letters don't decide about a short text.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +23,16 @@ from pyspark.sql import functions as F
 
 from stockwave.llm.ngrams import hashed_ngrams
 
-SIZES = (3, 4, 5, 6)
+SIZES = (3, 4)
 BITS = 17
 BATCH = 256
+NEUTRAL, NEUTRAL_COUNT = 0, 60
+
+
+def damped(text: str | None) -> str:
+    """The words of a text in lower case, each as often as the root of its count."""
+    counts = Counter((text or "").lower().split())
+    return " ".join([w if n == 1 else " ".join([w] * round(n ** 0.5)) for w, n in counts.items()])
 
 
 @dataclass
@@ -49,11 +61,12 @@ class ToxicityScorer:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of label 1 for each text."""
-        total, count = np.zeros(len(texts)), np.zeros(len(texts))
-        for own, gram in hashed_ngrams(texts, SIZES, BITS):
+        total = np.full(len(texts), NEUTRAL_COUNT * float(self.pull[NEUTRAL]))
+        count = np.full(len(texts), float(NEUTRAL_COUNT))
+        for own, gram in hashed_ngrams([damped(t) for t in texts], SIZES, BITS):
             total += np.bincount(own, weights=self.pull[gram], minlength=len(texts))
             count += np.bincount(own, minlength=len(texts))
-        odds = total / np.maximum(count, 1) + self.bias[1] - self.bias[0]
+        odds = total / count + self.bias[1] - self.bias[0]
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
@@ -104,7 +117,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams, counts = [], []
         for text in batch.column(0):
-            every = [g for _, g in hashed_ngrams([text.as_py()], SIZES, BITS)]
+            every = [g for _, g in hashed_ngrams([damped(text.as_py())], SIZES, BITS)]
+            every.append(np.full(NEUTRAL_COUNT, NEUTRAL, np.uint32))
             distinct, times = np.unique(np.concatenate(every), return_counts=True)
             grams.append(distinct.astype("<u4").tobytes())
             counts.append(np.minimum(times, 65535).astype("<u2").tobytes())
@@ -127,7 +141,6 @@ def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows
     rows = (docs.select(F.col("doc_id").cast("bigint").alias("labelled"), "text").join(chosen, "labelled")
             .filter(F.length("text") > 0).select("text", "label")
             .mapInArrow(_features, "label int, grams binary, counts binary").collect())
-    rows = [r for r in rows if r["grams"]]
     rows.sort(key=lambda r: (r["label"], bytes(r["grams"])))
     y = np.array([r["label"] for r in rows], np.int64)
     if len(set(y.tolist())) < 2:
@@ -141,7 +154,7 @@ def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) of every row; the score is the probability of label 1.
 
-    Whole texts are read.  Null and empty texts get the model's base rate;
+    Whole texts are read.  Null and empty texts get the score of the neutral n-grams alone;
     repeated rows and null ids are scored like any other.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ToxicityScorer(model.pull, model.bias))
