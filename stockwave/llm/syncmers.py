@@ -21,7 +21,8 @@ LOWEST = -(1 << 63)
 def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
     """Anchors of a text in order, as array<int> of hashes; empty for a null text or one without words.
 
-    A text of fewer than ``k`` words has its single words as anchors.
+    A text of fewer than ``2 * k - s - 1`` words may have no anchor, or none
+    that holds its first or last words, so its single words follow as anchors.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
@@ -33,8 +34,9 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
 
     def of_words(hashes: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(1), F.size(hashes) - s + 1), lambda i: F.xxhash64(F.slice(hashes, i, F.lit(s))))
-        return (F.when(F.size(hashes) >= k, let(runs, lambda r: chosen(r, hashes)))
-                .otherwise(F.transform(hashes, lambda h: F.hash(h))))
+        none = F.array().cast("array<int>")
+        return F.concat(F.when(F.size(hashes) >= k, let(runs, lambda r: chosen(r, hashes))).otherwise(none),
+                        F.when(F.size(hashes) < 2 * k - s - 1, F.transform(hashes, lambda h: F.hash(h))).otherwise(none))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
