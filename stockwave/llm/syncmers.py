@@ -4,7 +4,9 @@ A run of k words is an anchor when the least hash among its inner runs of s
 words is that of its first or its last one.  Whether a run is an anchor depends
 on its own words alone, so a passage has the same anchors wherever it stands,
 and two anchors are never more than k - s words apart.  A fingerprint lists a
-text's anchors in order.  All work is done in column expressions.
+text's anchors in order.  Two texts are compared by the anchors that both have
+at the same distance from each other, so order, position and repeats count.
+All work is done in column expressions.
 """
 
 from __future__ import annotations
@@ -18,38 +20,78 @@ SPACE = r"[\x20\x09-\x0D]+"
 LOWEST = -(1 << 63)
 
 
-def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
-    """Anchors of a text in order, as array<int> of hashes; empty for a null text or one without words.
+def placed_anchors(text: Column, k: int = 8, s: int = 2) -> Column:
+    """Anchors of a text in order, as array<bigint>; empty for a null text or one without words.
+
+    The upper half of each is the anchor's hash, the lower half twice the number of its first word.
 
     A text of fewer than ``2 * k - s - 1`` words may have no anchor, or none
     that holds its first or last words, so its single words follow as anchors.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
+    def placed(anchor: Column, at: Column) -> Column:
+        return F.shiftleft(anchor.cast("bigint"), 32).bitwiseOR(F.shiftleft(at.cast("bigint"), 1))
+
     def chosen(runs: Column, hashes: Column) -> Column:
         inner = k - s + 1
         starts = F.filter(F.sequence(F.lit(1), F.size(hashes) - k + 1), lambda i: F.array_min(F.slice(runs, i, F.lit(inner)))
                           == F.least(F.element_at(runs, i), F.element_at(runs, i + inner - 1)))
-        return F.transform(starts, lambda i: F.hash(F.slice(hashes, i, F.lit(k))))
+        return F.transform(starts, lambda i: placed(F.hash(F.slice(hashes, i, F.lit(k))), i))
 
     def of_words(hashes: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(1), F.size(hashes) - s + 1), lambda i: F.xxhash64(F.slice(hashes, i, F.lit(s))))
-        none = F.array().cast("array<int>")
+        none = F.array().cast("array<bigint>")
         return F.concat(F.when(F.size(hashes) >= k, let(runs, lambda r: chosen(r, hashes))).otherwise(none),
-                        F.when(F.size(hashes) < 2 * k - s - 1, F.transform(hashes, lambda h: F.hash(h))).otherwise(none))
+                        F.when(F.size(hashes) < 2 * k - s - 1, F.transform(hashes, lambda h, i: placed(F.hash(h), i + 1))).otherwise(none))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
 
+def hashes_of(placed: Column) -> Column:
+    """The hashes of placed anchors, as array<int>."""
+    return F.transform(placed, lambda a: F.shiftright(a, 32).cast("int"))
+
+
+def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
+    """Hashes of a text's anchors in order, as array<int>."""
+    return hashes_of(placed_anchors(text, k, s))
+
+
 def fingerprint_text(found: Column) -> Column:
     """Anchors as text, eight hexadecimal digits each."""
     return F.lower(F.array_join(F.transform(found, lambda a: F.lpad(F.hex(a.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared by all distinct anchors of two texts, from 0 to 1; two texts without words are alike."""
-    shared, every = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
-    return F.when(every == 0, 1.0).otherwise(shared / every)
+    """Shared by all placed anchors of two texts, from 0 to 1; two texts without words are alike.
+
+    Anchors are shared when they are equal once one text is moved by a number
+    of words, the one that most neighbouring pairs of equal anchors agree on.
+    """
+    def moves(both: Column) -> Column:
+        # Equal anchors of the two texts are neighbours here, and those of ``b`` are odd.
+        def move(x: Column, i: Column) -> Column:
+            y = F.get(both, i + 1)
+            pair = (F.shiftright(x, 32) == F.shiftright(y, 32)) & (x.bitwiseXOR(y).bitwiseAND(F.lit(1)) == 1)
+            return F.when(pair, F.when(x.bitwiseAND(F.lit(1)) == 0, y - x).otherwise(x - y) - 1)
+        return F.sort_array(F.array_compact(F.transform(both, move)))
+
+    def most_common(found: Column) -> Column:
+        state = lambda last, run, best, most: F.struct(last.alias("last"), run.alias("run"), best.alias("best"), most.alias("most"))
+        none, zero = F.lit(None).cast("bigint"), F.lit(0)
+
+        def count(s: Column, x: Column) -> Column:
+            run = F.when(s["last"] == x, s["run"] + 1).otherwise(F.lit(1))
+            return state(x, run, F.when(run > s["most"], x).otherwise(s["best"]), F.greatest(run, s["most"]))
+        return F.aggregate(found, state(none, zero, none, zero), count, lambda s: s["best"])
+
+    def shared(move: Column) -> Column:
+        return F.when(move.isNull(), 0).otherwise(F.size(F.array_intersect(F.transform(a, lambda x: F.try_add(x, move)), b)))
+
+    both = F.sort_array(F.concat(a, F.transform(b, lambda x: x + 1)))
+    every = F.size(a) + F.size(b)
+    return F.when(every == 0, 1.0).otherwise(let(let(let(both, moves), most_common), lambda m: let(shared(m), lambda n: n / (every - n))))
 
 
 def with_next(docs: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -97,10 +139,10 @@ def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
     both = (with_next(docs).withColumn("other", edited(F.col("text"), F.coalesce("next_text", F.lit(""))))
             .select("doc_id", "block", "later", "rank", "tie", F.length("text").cast("bigint").alias("n_chars"),
                     F.when(~F.col("later"), F.sha2("other", 256)).alias("edited_sha256"),
-                    anchors(F.col("text"), k, s).alias("own"),
-                    F.when(~F.col("later"), anchors(F.col("other"), k, s)).alias("changed")))
+                    placed_anchors(F.col("text"), k, s).alias("own"),
+                    F.when(~F.col("later"), placed_anchors(F.col("other"), k, s)).alias("changed")))
     following = both.withColumn("next_own", F.lead("own").over(in_order())).filter(~F.col("later"))
-    return following.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own")).alias("fingerprint"),
-                            fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
+    return following.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(hashes_of(F.col("own"))).alias("fingerprint"),
+                            fingerprint_text(hashes_of(F.col("changed"))).alias("edited_fingerprint"),
                             likeness(F.col("own"), F.col("changed")).alias("near_edited"),
                             likeness(F.col("own"), F.col("next_own")).alias("near_next"))
