@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwave.operators import stock as ops
 from stockwave.operators.merge import LatestReadingsTable
 from stockwave.session import new_run_path, save_table
-from stockwave.sources.csv import read_positions_csv, read_readings_csv, write_positions_csv, write_readings_csv
+from stockwave.sources.csv import read_positions_csv, read_readings_csv, write_exact_readings_csv, write_positions_csv
 from stockwave.sources.tables import read_table
 
 
@@ -187,7 +187,7 @@ def current_stock_from_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The amount statistics of the same files are written beside them.
     """
     root = new_run_path(spark, "stock-csv")
-    write_readings_csv(_readings(spark, data_dir), f"{root}/readings")
+    write_exact_readings_csv(_readings(spark, data_dir), f"{root}/readings")
     write_positions_csv(_positions(spark, data_dir), f"{root}/positions")
     save_table(amount_stats_from_csv(spark, f"{root}/readings", f"{root}/positions"), "amount_stats", f"{root}/stats")
     return current_stock_from_csv(spark, f"{root}/readings", f"{root}/positions")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockwave.schemas import AMOUNT
 
-# Epoch seconds must be read as integers: a timestamp schema would silently
+# Epoch seconds must be read as numbers: a timestamp schema would silently
 # turn them into NULLs, and NULL times would make every reading look current.
+# A decimal keeps the microseconds of any timestamp.
+EPOCH = T.DecimalType(20, 6)
+
 READINGS_CSV = T.StructType([
     T.StructField("position_id", T.LongType()),
     T.StructField("amount", AMOUNT),
-    T.StructField("event_time", T.LongType()),
+    T.StructField("event_time", EPOCH),
 ])
 
 
@@ -21,7 +26,7 @@ POSITIONS_CSV = T.StructType([
     T.StructField("position_id", T.LongType()),
     T.StructField("warehouse", T.StringType()),
     T.StructField("product", T.StringType()),
-    T.StructField("event_time", T.LongType()),
+    T.StructField("event_time", EPOCH),
 ])
 
 
@@ -31,10 +36,16 @@ _EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "igno
 _EMPTY = "\x01"
 
 
+def _epoch_text(time: str) -> Column:
+    """A timestamp column as epoch seconds, with a fraction only where it has one."""
+    seconds = (F.unix_micros(time).cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast(EPOCH)
+    return F.regexp_replace(seconds.cast("string"), r"\.?0+$", "")
+
+
 def write_positions_csv(positions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the registry as CSV files with a header; times as epoch seconds, NULL as nothing."""
     out = positions.select(F.col("position_id").cast("bigint").alias("positionId"), "warehouse", "product",
-                           F.unix_seconds("event_time").alias("eventTime"))
+                           _epoch_text("event_time").alias("eventTime"))
     out.write.mode(mode).options(**_EXACT).csv(path)
 
 
@@ -45,11 +56,18 @@ def read_positions_csv(spark: SparkSession, path: str, schema: T.StructType | No
     raw = raw.toDF("position_id", "warehouse", "product", "event_time")
     text = lambda c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c)
     return raw.select(F.col("position_id").cast("bigint").alias("position_id"), text("warehouse"), text("product"),
-                      F.timestamp_seconds(F.col("event_time").cast("bigint")).alias("event_time"))
+                      F.timestamp_seconds(F.col("event_time").cast(EPOCH)).alias("event_time"))
+
+
+def write_exact_readings_csv(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write readings as CSV files with the registry's style of header; times keep their fraction of a second."""
+    out = readings.select(F.col("position_id").cast("bigint").alias("positionId"), F.col("amount").cast("string").alias("amount"),
+                          _epoch_text("event_time").alias("eventTime"))
+    out.write.mode(mode).option("header", True).csv(path)
 
 
 def write_readings_csv(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write readings as CSV files with a header: ids, plain decimals, epoch seconds; NULL empty."""
+    """Write readings as CSV files with a header: ids, plain decimals, whole epoch seconds; NULL empty."""
     out = readings.select(
         F.col("position_id").cast("bigint").alias("position_id"),
         F.col("amount").cast("string").alias("amount"),
@@ -68,8 +86,8 @@ def read_readings_csv(spark: SparkSession, path: str, schema: T.StructType | Non
     With a schema no inference pass is needed; pass ``None`` to infer.
     """
     raw = (spark.read.option("header", True).schema(schema).csv(path) if schema is not None
-           else read_csv_inferred(spark, path))
+           else read_csv_inferred(spark, path)).toDF("position_id", "amount", "event_time")
     return raw.select(
         F.col("position_id").cast("bigint").alias("position_id"),
         F.col("amount").cast(AMOUNT).alias("amount"),
-        F.timestamp_seconds(F.col("event_time").cast("bigint")).alias("event_time"))
+        F.timestamp_seconds(F.col("event_time").cast(EPOCH)).alias("event_time"))

@@ -192,3 +192,22 @@ def test_codes_survive_csv_files(spark):
     frame = spark.createDataFrame(rows, "position_id bigint, warehouse string, product string, event_time timestamp")
     csv_io.write_positions_csv(frame, f"{root}/p")
     assert sorted(map(tuple, csv_io.read_positions_csv(spark, f"{root}/p").collect())) == rows
+
+
+def test_stock_from_csv_tells_readings_within_a_second(spark, monkeypatch):
+    from stockwave.plans import inventory as inv
+    root = tempfile.mkdtemp(prefix="exact-csv-")
+    times = [(1, "5.00", 1_700_000_000_250_000), (1, "6.00", 1_700_000_000_250_001), (2, "7.00", -1), (2, "8.00", 0), (3, "9.10", None)]
+    readings = spark.createDataFrame(times, "position_id bigint, amount string, t bigint").select(
+        "position_id", F.col("amount").cast("decimal(18,2)"), F.timestamp_micros("t").alias("event_time"))
+    positions = readings.select("position_id", F.lit("w").alias("warehouse"), F.lit("p").alias("product"), "event_time").dropDuplicates(["position_id"])
+    monkeypatch.setattr(inv, "_readings", lambda *_: readings)
+    monkeypatch.setattr(inv, "_positions", lambda *_: positions)
+    monkeypatch.setattr(inv, "new_run_path", lambda *_: root)
+    got = inv.current_stock_from_csv_job(spark, "").collect()
+    assert sorted((r.position_id, str(r.amount)) for r in got) == [(1, "6.00"), (2, "8.00"), (3, "9.10")]
+    written = [r.value for r in spark.read.text(f"{root}/readings").collect()]
+    assert {"positionId,amount,eventTime", "1,5.00,1700000000.25", "2,8.00,0", "3,9.10,"} <= set(written)
+    from stockwave.sources import csv as csv_io
+    for schema in (csv_io.READINGS_CSV, None):
+        assert csv_io.read_readings_csv(spark, f"{root}/readings", schema).exceptAll(readings).count() == 0
