@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 
 SLICE = 1 << 21
+CODES = sys.maxunicode + 1
 _IS_LETTER = None
 
 
 def is_letter(codes: np.ndarray) -> np.ndarray:
-    """Whether each code point is a letter; all beyond the basic plane count as letters."""
+    """Whether each code point is a letter."""
     global _IS_LETTER
     if _IS_LETTER is None:
-        _IS_LETTER = np.fromiter((chr(c).isalpha() for c in range(1 << 16)), bool, 1 << 16)
-        _IS_LETTER[-1] = True
-    return _IS_LETTER[np.minimum(codes, (1 << 16) - 1)]
+        _IS_LETTER = np.fromiter((chr(c).isalpha() for c in range(CODES)), bool, CODES)
+    return _IS_LETTER[codes]
 
 
 def _slices(texts: list[str | None], overlap: int) -> Iterator[list[tuple[int, str, int, bool]]]:
