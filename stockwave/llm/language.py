@@ -101,24 +101,35 @@ def fit(x: np.ndarray, lang: list[str], rounds: int = 80, rate: float = 0.3) ->
 
 
 def learn(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
-    """Train on (text, lang) rows, about ``rows_per_language`` of each language, chosen by a hash of the text.
+    """Train on (text, lang) rows, about ``rows_per_language`` texts of each language, chosen by a hash of the text.
 
-    Only the chosen rows' features come to the driver: 8 kB for each.
+    Copies of a text count once.  Only the chosen texts' features come to the
+    driver: 8 kB for each.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = (labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+              .select("text", "lang", F.xxhash64("text", F.lit("language")).alias("key")))
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return fit(np.zeros((0, 1 << BITS), np.float32), [])
     odds = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
-    draw = F.pmod(F.xxhash64("text", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod("key", F.lit(1 << 30)) / float(1 << 30)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            rows = features(batch.column(0).to_pylist()).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                             ["lang", "x"])
-
-    rows = usable.filter(draw < odds[F.col("lang")]).select("text", "lang").mapInArrow(run, "lang string, x binary").collect()
+            new = []
+            for i, pair in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                if pair not in seen:
+                    seen.add(pair)
+                    new.append(i)
+            if new:
+                batch = batch.take(pa.array(new))
+                rows = features(batch.column(0).to_pylist()).astype(np.float16)
+                yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array([r.tobytes() for r in rows], pa.binary())],
+                                                 ["lang", "key", "x"])
+
+    rows = (usable.filter(draw < odds[F.col("lang")]).mapInArrow(run, "lang string, key bigint, x binary")
+            .dropDuplicates(["lang", "key"]).select("lang", "x").collect())
     rows.sort(key=lambda r: (r["lang"], bytes(r["x"])))
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
     keep = x.any(1)
