@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm import (credentials, language, mixing, neighbours, packing, simhash, syncmers, tokens, toxicity,
+from stockwave.llm import (byte_pairs, credentials, language, mixing, neighbours, packing, simhash, syncmers, tokens, toxicity,
                            urls)
 from stockwave.sources.tables import read_table
 
@@ -40,9 +40,9 @@ SELECT page_id, host, path, rule,
 FROM matched"""
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -111,3 +111,12 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded for many languages and decoded again, with digests of both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    found = byte_pairs.decode(byte_pairs.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 # White space by Unicode's definition, which the pre-tokenizer's pattern follows.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
 WHITE_BEFORE_SPACE = [w + " " for w in WHITE]
-# The public pattern by which byte-level BPE cuts a text into pre-tokens, for ASCII texts.
+ASCII_WHITE_BEFORE_SPACE = [w for w in WHITE_BEFORE_SPACE if w.isascii()]
+# The public pattern by which byte-level BPE cuts a text into pre-tokens, and the same for ASCII texts.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_PRE_TOKEN = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                              r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 # Byte-level BPE writes control characters and spaces as visible ones.
 ASCII_AS_VISIBLE = {b: 256 + b for b in range(33)} | {127: 289}
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_OF = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - VISIBLE))}
 LONG = 64
 
 
@@ -37,6 +41,17 @@ def tokenizer_json(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def read_tokenizer(definition: str) -> tuple:
+    """The library's tokenizer, its special strings and the parsed definition."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    parts = json.loads(definition)
+    if parts["pre_tokenizer"]["type"] != "ByteLevel":
+        raise ValueError("the tokenizer's pre_tokenizer must be ByteLevel")
+    return Tokenizer.from_str(definition), [t["content"] for t in parts["added_tokens"]], parts
+
+
 class Learned(dict):
     """Results for strings, worked out when first looked up; at most ``limit`` are kept, and none of a long string."""
 
@@ -53,53 +68,52 @@ class Learned(dict):
         return result
 
 
+def splits_at_spaces(text: str) -> bool:
+    """Whether every space of a text may start a chunk of its own, as none follows other white space."""
+    return not any(map(text.__contains__, ASCII_WHITE_BEFORE_SPACE if text.isascii() else WHITE_BEFORE_SPACE))
+
+
+def byte_ranks(vocabulary: dict[str, int], merges: list) -> dict[bytes, int]:
+    """A byte-level vocabulary as bytes and ids; its merges must stand in the order of the ids they make."""
+    made = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in merges]
+    if any(a >= b for a, b in zip(made, made[1:])):
+        raise ValueError("the tokenizer's merges must be in the order of their ids")
+    return {bytes(map(BYTE_OF.__getitem__, string)): i for string, i in vocabulary.items()}
+
+
 class Encoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers."""
+    """Ids of whole texts as little-endian unsigned 32-bit integers.
+
+    Merging by ranks gives the ids that the tokenizer's own library gives, at
+    a fraction of the time.  The library itself encodes texts with special strings.
+    """
 
     def __init__(self, definition: str, cache: int = 700_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        parts = json.loads(definition)
-        if parts["pre_tokenizer"]["type"] != "ByteLevel":
-            raise ValueError("the tokenizer's pre_tokenizer must be ByteLevel")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t["content"] for t in parts["added_tokens"]]
-        self.cut, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
-        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.packed = [i.to_bytes(4, "little") for i in range(max(self.vocabulary.values()) + 1)]
-        self.merged = Learned(self.merge, cache)
+        import tiktoken
+
+        self.tokenizer, self.special, parts = read_tokenizer(definition)
+        ranks = byte_ranks({s: i for s, i in parts["model"]["vocab"].items() if s not in self.special}, parts["model"]["merges"])
+        self.merger = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.at_start = Learned(self.of_string, cache // 10)
         self.after_space = Learned(lambda chunk: self.of_string(" " + chunk), cache)
 
-    def pre_tokens(self, string: str) -> list[str]:
-        """The string's pre-tokens; those of other than ASCII strings as the library writes their bytes."""
-        return ASCII_PRE_TOKEN.findall(string) if string.isascii() else [p for p, _ in self.cut(string)]
-
-    def merge(self, pre_token: str) -> bytes:
-        return b"".join([self.packed[t.id] for t in self.model.tokenize(pre_token.translate(ASCII_AS_VISIBLE))])
-
     def of_string(self, string: str) -> bytes:
-        return b"".join(map(self.merged.__getitem__, self.pre_tokens(string)))
-
-    def whole_text(self, text: str) -> bytes:
-        """The library's own way, which also finds special tokens."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.merger.encode_to_numpy(string).astype("<u4", copy=False).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids; special strings count as special tokens, a null text as empty."""
         for text in texts:
             text = text or ""
             if any(s in text for s in self.special):
-                yield self.whole_text(text)
-            elif any(w in text for w in WHITE_BEFORE_SPACE):
-                yield self.of_string(text)
-            else:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            elif splits_at_spaces(text):
                 first, *chunks = text.split(" ")
                 yield self.at_start[first] + b"".join(map(self.after_space.__getitem__, chunks))
+            else:
+                yield self.of_string(text)
 
 
-class Counter(Encoder):
+class Counter:
     """Token counts by the whole-token shortcut.
 
     Most pre-tokens are vocabulary strings that the model leaves whole.  Which
@@ -108,10 +122,19 @@ class Counter(Encoder):
     """
 
     def __init__(self, definition: str, cache: int = 1_000_000):
-        super().__init__(definition, cache)
-        whole = [s for s in self.vocabulary if s not in self.special and len(self.model.tokenize(s)) == 1]
+        self.tokenizer, self.special, _ = read_tokenizer(definition)
+        self.cut, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        whole = [s for s in vocabulary if s not in self.special and len(self.model.tokenize(s)) == 1]
         space = chr(ASCII_AS_VISIBLE[ord(" ")])
         self.whole = {*whole, *(s.replace(space, " ") for s in whole)}
+        self.merged = Learned(self.merge, cache)
+        self.at_start = Learned(self.of_string, cache // 10)
+        self.after_space = Learned(lambda chunk: self.of_string(" " + chunk), cache)
+
+    def pre_tokens(self, string: str) -> list[str]:
+        """The string's pre-tokens; those of other than ASCII strings as the library writes their bytes."""
+        return ASCII_PRE_TOKEN.findall(string) if string.isascii() else [p for p, _ in self.cut(string)]
 
     def merge(self, pre_token: str) -> int:
         return len(self.model.tokenize(pre_token.translate(ASCII_AS_VISIBLE)))
@@ -125,12 +148,12 @@ class Counter(Encoder):
         for text in texts:
             text = text or ""
             if any(s in text for s in self.special):
-                totals.append(len(self.whole_text(text)) // 4)
-            elif any(w in text for w in WHITE_BEFORE_SPACE):
-                totals.append(self.of_string(text))
-            else:
+                totals.append(len(self.tokenizer.encode(text, add_special_tokens=False).ids))
+            elif splits_at_spaces(text):
                 first, *chunks = text.split(" ")
                 totals.append(self.at_start[first] + sum(map(self.after_space.__getitem__, chunks)))
+            else:
+                totals.append(self.of_string(text))
         return totals
 
 
