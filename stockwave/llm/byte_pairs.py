@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.llm.tokens import ASCII_PRE_TOKEN, PRE_TOKEN, Learned, splits_at_spaces, text_batches
+from stockwave.llm.tokens import ASCII_PRE_TOKEN, PRE_TOKEN, ChunkTable, Learned, text_batches
 
 PIECE = regex.compile(PRE_TOKEN)
 NONE = (1 << 63) - 1
@@ -82,20 +82,15 @@ class BytePairs:
         self.ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, content.splitlines())}
         self.token = {i: token for token, i in self.ranks.items()}
         self.merged = Learned(lambda piece: array("i", merge_bytes(piece.encode(), self.ranks)).tobytes(), cache)
-        self.at_start = Learned(self.of_string, cache // 10)
-        self.after_space = Learned(lambda chunk: self.of_string(" " + chunk), cache)
+        self.chunks = ChunkTable(self.of_string, self.token, cache)
 
     def of_string(self, string: str) -> bytes:
         pieces = ASCII_PRE_TOKEN.findall(string) if string.isascii() else PIECE.findall(string)
         return b"".join(map(self.merged.__getitem__, pieces))
 
-    def encode(self, text: str | None) -> bytes:
-        """A whole text's ids as 32-bit integers; a null text has none, and no string is special."""
-        text = text or ""
-        if not splits_at_spaces(text):
-            return self.of_string(text)
-        first, *chunks = text.split(" ")
-        return self.at_start[first] + b"".join(map(self.after_space.__getitem__, chunks))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The whole texts' ids as 32-bit integers; a null text has none, and no string is special."""
+        return list(self.chunks.encode([text or "" for text in texts]))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token.__getitem__, ids))
@@ -119,7 +114,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         table = shared_pairs(content.value)
         for batch in batches:
             for a, b in text_batches(batch, 1):
-                found = [table.encode(text) for text in batch.column(1).slice(a, b - a).to_pylist()]
+                found = table.encode(batch.column(1).slice(a, b - a).to_pylist())
                 ends = array("i", [0])
                 for ids in found:
                     ends.append(ends[-1] + len(ids) // 4)
@@ -141,7 +136,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared_pairs(content.value)
         for batch in batches:
-            decoded = [None if ids is None else table.decode(ids.values.to_pylist()) for ids in batch.column(1)]
+            decoded = [None if ids is None else table.decode(ids.values.to_numpy().tolist()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")

@@ -81,6 +81,49 @@ def byte_ranks(vocabulary: dict[str, int], merges: list) -> dict[bytes, int]:
     return {bytes(map(BYTE_OF.__getitem__, string)): i for string, i in vocabulary.items()}
 
 
+class ChunkTable:
+    """Ids of texts, put together from the ids of their chunks, which are the parts between single spaces.
+
+    ``of_string`` gives the ids of a string as little-endian unsigned 32-bit
+    integers, and ``tokens`` the bytes of every id.  All chunks of a batch that
+    are new are encoded in one string; as only the start of a chunk is a space,
+    tokens that start with one tell the chunks apart.
+    """
+
+    def __init__(self, of_string: Callable[[str], bytes], tokens: dict[int, bytes], limit: int = 700_000):
+        self.of_string, self.limit = of_string, limit
+        self.opens = np.zeros(max(tokens) + 1, bool)
+        self.opens[[i for i, token in tokens.items() if token.startswith(b" ")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, chunks: set[str]) -> list[str]:
+        """Encode new chunks; returns the long ones, which should be forgotten after use."""
+        last = {c for c in chunks if not c or c[-1].isspace()}  # white space would run on into the next chunk
+        for chunk in last:
+            self.known[chunk] = self.of_string(" " + chunk)
+        others = list(chunks - last)
+        ids = self.of_string("".join([" " + c for c in others]))
+        ends = [*(4 * np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
+        for chunk, a, b in zip(others, ends[:-1], ends[1:], strict=True):
+            self.known[chunk] = ids[a:b]
+        return [c for c in chunks if len(c) > LONG]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids."""
+        parts = [text.split(" ") if splits_at_spaces(text) else None for text in texts]
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = set().union(*[p[1:] for p in parts if p]).difference(self.known)
+        long = self.learn(new) if new else []
+        for text, part in zip(texts, parts):
+            if part is None:
+                yield self.of_string(text)
+            else:
+                yield (self.of_string(part[0]) if part[0] else b"") + b"".join(map(self.known.__getitem__, part[1:]))
+        for chunk in long:
+            del self.known[chunk]
+
+
 class Encoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
@@ -88,29 +131,24 @@ class Encoder:
     a fraction of the time.  The library itself encodes texts with special strings.
     """
 
-    def __init__(self, definition: str, cache: int = 700_000):
+    def __init__(self, definition: str):
         import tiktoken
 
         self.tokenizer, self.special, parts = read_tokenizer(definition)
         ranks = byte_ranks({s: i for s, i in parts["model"]["vocab"].items() if s not in self.special}, parts["model"]["merges"])
-        self.merger = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-        self.at_start = Learned(self.of_string, cache // 10)
-        self.after_space = Learned(lambda chunk: self.of_string(" " + chunk), cache)
+        merger = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        self.chunks = ChunkTable(lambda string: merger.encode_to_numpy(string).astype("<u4", copy=False).tobytes(),
+                                 {i: token for token, i in ranks.items()})
 
-    def of_string(self, string: str) -> bytes:
-        return self.merger.encode_to_numpy(string).astype("<u4", copy=False).tobytes()
+    def whole_text(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids; special strings count as special tokens, a null text as empty."""
-        for text in texts:
-            text = text or ""
-            if any(s in text for s in self.special):
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            elif splits_at_spaces(text):
-                first, *chunks = text.split(" ")
-                yield self.at_start[first] + b"".join(map(self.after_space.__getitem__, chunks))
-            else:
-                yield self.of_string(text)
+        special = [bool(text) and any(s in text for s in self.special) for text in texts]
+        found = self.chunks.encode(["" if own else text or "" for text, own in zip(texts, special)])
+        for text, own, ids in zip(texts, special, found):
+            yield self.whole_text(text) if own else ids
 
 
 class Counter:
