@@ -111,9 +111,9 @@ def test_byte_pairs_equal_the_library(spark, docs):
     found = {(r["doc_id"], bytes(r["decoded"]).decode(), tuple(r["ids"])) for r in byte_pairs.decode(encoded, RANKS).collect()}
     assert found == {(i, t, tuple(library.encode_ordinary(t))) for i, t in texts}
     rng = random.Random(6)
-    for _ in range(2000):
-        text = "".join(rng.choice("aAé'st \n  1٣日!🙂́") for _ in range(rng.randint(0, 30)))
-        assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode_ordinary(text)
+    texts = ["".join(rng.choice("aAé'st \n  1٣日!🙂́") for _ in range(rng.randint(0, 30))) for _ in range(5000)]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(text)
 
 
 def test_token_digests(spark, docs, tmp_path):
