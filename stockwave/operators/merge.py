@@ -80,7 +80,7 @@ class LatestReadingsTable:
         number = interval_number("received_at", self.interval)
         new = readings if first is None else readings.filter(number >= first)
         run = f"{self.root}/run={uuid.uuid4().hex}"
-        folder, numbers = split_by_arrival(new, "received_at", self.interval, run)
+        folder, numbers = f"{run}/rows", [r["_interval"] for r in split_by_arrival(new, "received_at", self.interval, run)]
         for n in numbers[:-1]:
             if stop_after is not None and done + 1 >= stop_after:
                 return self.read()

@@ -3,8 +3,8 @@
 Each job splits the stored table by arrival time (``received_at``), runs its
 streaming queries after every arrival interval, stops them at the end of input
 and returns the result table.  Checkpoints and outputs live in a run folder
-under the shared work folder.  A job that was stopped resumes when it is called
-again with its ``run_dir``.
+under the shared work folder.  A job called again with its ``run_dir`` resumes where
+it was stopped and takes in the rows that the table has gained since.
 """
 
 from __future__ import annotations
@@ -29,13 +29,15 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, name: str, run_dir
 
 
 def run_windows(backfill: Backfill, start: Callable[[], list], close: Callable, allowance: dt.timedelta) -> None:
-    """Drive a windowed stream, closing windows as soon as no row within the allowance can still arrive."""
+    """Drive a windowed stream, closing windows as soon as no row within the allowance can still arrive.
+
+    Windows that are still open at the end of input stay open for the next
+    call; the job's result shows them as they stand.
+    """
     def clock(i: int) -> dt.datetime | None:
         return backfill.end(i) - allowance if i >= 0 else None
 
     stop_all(drive(backfill, start, after=lambda i: close(i, clock(i - 1), clock(i))))
-    last = len(backfill.numbers) - 1
-    close(last + 1, clock(last), None)
 
 
 def retweet_stream_counts_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ def trending_messages_stream_job(spark: SparkSession, data_dir: str, run_dir: st
     bf, root = _backfill(spark, data_dir, "retweets", "trending_messages_stream", run_dir)
     run_windows(bf, lambda: rts.start_trending_messages_stream(spark, bf.landing, root),
                 lambda *at: rts.close_trending_windows(spark, root, *at), dt.timedelta(minutes=30))
-    return rts.read_trending_messages_stream(spark, root)
+    return rts.read_trending_messages_stream(spark, root, bf.end() - dt.timedelta(minutes=30))
 
 
 def stock_stream_current_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def stock_stream_window_stats_job(spark: SparkSession, data_dir: str, run_dir: s
     positions = read_table(spark, data_dir, "stock_positions")
     run_windows(bf, lambda: sts.start_stock_stream_window_stats(spark, bf.landing, root, positions),
                 lambda *at: sts.close_stock_windows(spark, root, *at), dt.timedelta(hours=1))
-    return sts.read_stock_stream_window_stats(spark, root)
+    return sts.read_stock_stream_window_stats(spark, root, bf.end() - dt.timedelta(hours=1))
 
 
 RETWEET_STREAM_COUNTS_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.schemas import RETWEETS
 from stockwave.session import path_exists
-from stockwave.streaming.sinks import close_windows, partial_sink, read_partials
+from stockwave.streaming.sinks import close_windows, partial_sink, read_partials, read_windows
 
 RETWEET_COLUMNS = [f.name for f in RETWEETS.fields]
 
@@ -127,11 +127,14 @@ def start_trending_messages_stream(spark: SparkSession, landing: str, root: str)
     return [_start(writer, root, "trending")]
 
 
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "message_id").agg(F.sum("retweets").alias("retweets"))
+
+
 def close_trending_windows(spark: SparkSession, root: str, step: int, since, until) -> None:
     """Append the windows that ended between the two times; see ``close_windows``."""
-    close_windows(spark, f"{root}/hourly", f"{root}/closed", HOURLY_SCHEMA, lambda rows: rows.groupBy(
-        "window_start", "message_id").agg(F.sum("retweets").alias("retweets")), step, since, until)
+    close_windows(spark, f"{root}/hourly", f"{root}/closed", HOURLY_SCHEMA, _hourly_totals, step, since, until)
 
 
-def read_trending_messages_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_partials(spark, f"{root}/closed", HOURLY_SCHEMA)
+def read_trending_messages_stream(spark: SparkSession, root: str, clock) -> DataFrame:
+    return read_windows(spark, f"{root}/hourly", f"{root}/closed", HOURLY_SCHEMA, _hourly_totals, clock)

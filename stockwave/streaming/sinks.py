@@ -49,8 +49,19 @@ def read_partials(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)
 
 
+def window_rows(spark: SparkSession, partials: str, schema, since: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
+    """Batch results of the hourly windows that end after ``since`` and not after ``until``."""
+    ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    rows = read_partials(spark, partials, schema)
+    if since is not None:
+        rows = rows.filter(ends > F.lit(since))
+    if until is not None:
+        rows = rows.filter(ends <= F.lit(until))
+    return rows
+
+
 def close_windows(spark: SparkSession, partials: str, closed: str, schema, combine: Callable[[DataFrame], DataFrame],
-                  step: int, since: dt.datetime | None, until: dt.datetime | None) -> None:
+                  step: int, since: dt.datetime | None, until: dt.datetime) -> None:
     """Append the final rows of hourly windows that ended from ``since`` up to ``until`` to the table at ``closed``.
 
     ``partials`` holds the stream's per-batch results by window_start, which
@@ -60,10 +71,12 @@ def close_windows(spark: SparkSession, partials: str, closed: str, schema, combi
     """
     if committed_attempts(spark, closed, str(step)):
         return
-    ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    rows = read_partials(spark, partials, schema)
-    if since is not None:
-        rows = rows.filter(ends > F.lit(since))
-    if until is not None:
-        rows = rows.filter(ends <= F.lit(until))
-    combine(rows).write.mode("errorifexists").parquet(f"{closed}/batch_id={step}/attempt={uuid.uuid4().hex}")
+    combine(window_rows(spark, partials, schema, since, until)).write.mode("errorifexists").parquet(
+        f"{closed}/batch_id={step}/attempt={uuid.uuid4().hex}")
+
+
+def read_windows(spark: SparkSession, partials: str, closed: str, schema, combine: Callable[[DataFrame], DataFrame],
+                 clock: dt.datetime) -> DataFrame:
+    """All closed windows, and those still open at ``clock`` as they stand."""
+    still_open = combine(window_rows(spark, partials, schema, clock, None))
+    return read_partials(spark, closed, schema).unionByName(still_open)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.operators.latest import latest_rows
 from stockwave.schemas import AMOUNT, STOCK_READINGS
-from stockwave.streaming.sinks import close_windows, partial_sink, read_partials
+from stockwave.streaming.sinks import close_windows, partial_sink, read_partials, read_windows
 
 
 def reading_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -82,13 +82,15 @@ def start_stock_stream_window_stats(spark: SparkSession, landing: str, root: str
     return [_start(writer, root, "window_stats")]
 
 
+def _hourly_stats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("warehouse", "product", "window_start").agg(
+        F.sum("readings").alias("readings"), F.min("min_amount").alias("min_amount"), F.max("max_amount").alias("max_amount"))
+
+
 def close_stock_windows(spark: SparkSession, root: str, step: int, since, until) -> None:
     """Append the windows that ended between the two times; see ``close_windows``."""
-    close_windows(spark, f"{root}/hourly", f"{root}/closed", WINDOW_SCHEMA, lambda rows: rows.groupBy(
-        "warehouse", "product", "window_start").agg(
-        F.sum("readings").alias("readings"), F.min("min_amount").alias("min_amount"),
-        F.max("max_amount").alias("max_amount")), step, since, until)
+    close_windows(spark, f"{root}/hourly", f"{root}/closed", WINDOW_SCHEMA, _hourly_stats, step, since, until)
 
 
-def read_stock_stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
-    return read_partials(spark, f"{root}/closed", WINDOW_SCHEMA)
+def read_stock_stream_window_stats(spark: SparkSession, root: str, clock) -> DataFrame:
+    return read_windows(spark, f"{root}/hourly", f"{root}/closed", WINDOW_SCHEMA, _hourly_stats, clock)

@@ -13,7 +13,7 @@ from stockwave.streaming import retweets as rts
 from stockwave.streaming import stock as sts
 from stockwave.streaming.replay import Backfill, drive, stop_all
 
-from table_checks import assert_matches_sql, duck, rows_of_spark
+from table_checks import assert_matches_sql, assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 EXACT = [
     (sj.retweet_stream_counts_job, sj.RETWEET_STREAM_COUNTS_SQL),
@@ -28,9 +28,11 @@ def test_stream_final_result(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
 
-def test_trending_counts_within_allowance(spark, sf001):
-    got = {(r[0], r[1]): r[2] for r in rows_of_spark(sj.trending_messages_stream_job(spark, sf001))}
-    con = duck(sf001)
+def check_trending(rows, data_dir):
+    """Every row within the allowance is counted; later ones may be."""
+    got = {(r[0], r[1]): r[2] for r in rows}
+    assert len(got) == len(rows)
+    con = duck(data_dir)
     rows = con.sql("""
         SELECT timezone('UTC', date_trunc('hour', timezone('UTC', retweeted_at))) AS w, message_id,
                COUNT(*) FILTER (WHERE received_at <= retweeted_at + INTERVAL 30 MINUTE) AS on_time,
@@ -46,9 +48,9 @@ def test_trending_counts_within_allowance(spark, sf001):
     assert set(got) <= set(want)
 
 
-def test_stock_window_stats_within_allowance(spark, sf001):
-    got = rows_of_spark(sj.stock_stream_window_stats_job(spark, sf001))
-    con = duck(sf001)
+def check_window_stats(got, data_dir):
+    """Every reading within the allowance is counted; later ones may be."""
+    con = duck(data_dir)
     rows = con.sql("""
         SELECT p.warehouse, p.product,
                timezone('UTC', date_trunc('hour', timezone('UTC', r.event_time))) AS w,
@@ -71,6 +73,14 @@ def test_stock_window_stats_within_allowance(spark, sf001):
             assert key in seen
 
 
+WINDOWED = [(sj.trending_messages_stream_job, check_trending), (sj.stock_stream_window_stats_job, check_window_stats)]
+
+
+@pytest.mark.parametrize("job,check", WINDOWED, ids=[c[0].__name__ for c in WINDOWED])
+def test_windows_within_allowance(spark, sf001, job, check):
+    check(rows_of_spark(job(spark, sf001)), sf001)
+
+
 def test_counts_survive_restart(spark, odd):
     """Stop the queries half way, start them again from the checkpoints, finish."""
     root = new_run_path(spark, "restart-test")
@@ -119,6 +129,26 @@ def test_job_resumes_on_its_run_folder(spark, odd, job, sql, monkeypatch):
     assert_matches_sql(job(spark, odd, root), odd, sql)
 
 
+ALL_JOBS = WINDOWED + [(job, lambda rows, data_dir, sql=sql: assert_same_rows(rows, rows_of_duck(duck(data_dir), sql)[1]))
+                       for job, sql in EXACT]
+
+
+@pytest.mark.parametrize("job,check", ALL_JOBS, ids=[c[0].__name__ for c in ALL_JOBS])
+def test_later_rows_are_taken_in(spark, odd, job, check):
+    """A job called again on its run folder, once its table has grown, gives the result for the whole table."""
+    tables = {t: read_table(spark, odd, t) for t in ("retweets", "stock_readings", "stock_positions", "tweet_authors")}
+    root, less = new_run_path(spark, "growing-run"), new_run_path(spark, "smaller-tables")
+    for name, table in tables.items():
+        if "received_at" in table.columns:
+            middle = table.select(F.percentile(F.unix_micros("received_at"), 0.47)).first()[0]
+            table = table.filter(F.unix_micros("received_at") <= middle)
+        table.write.parquet(f"{less}/{name}.parquet")
+    first = job(spark, less, root).count()
+    again = rows_of_spark(job(spark, odd, root))
+    assert first < len(again)
+    check(again, odd)
+
+
 def _retweets(spark, folder, rows):
     schema = "user_id bigint, subscriber_id bigint, message_id bigint, retweeted_at timestamp, received_at timestamp"
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/retweets.parquet")
