@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm import (byte_pairs, credentials, language, mixing, neighbours, packing, simhash, syncmers, tokens, toxicity,
+from stockwave.llm import (byte_pairs, credentials, language, mixing, neighbours, packing, simhash, tokens, toxicity,
                            urls)
 from stockwave.sources.tables import read_table
 
@@ -75,11 +75,6 @@ def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, compared with that of an edited version and of the next document."""
-    return syncmers.fingerprint_documents(read_table(spark, data_dir, "documents"))
-
-
 def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a window of 1024 tokens."""
     counted = tokens.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file())

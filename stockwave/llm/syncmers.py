@@ -11,39 +11,40 @@ All work is done in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwave.llm.columns import let
 
 SPACE = r"[\x20\x09-\x0D]+"
 LOWEST = -(1 << 63)
+WORDS, INNER = 5, 2
 
 
-def placed_anchors(text: Column, k: int = 8, s: int = 2) -> Column:
+def placed_anchors(text: Column, k: int = WORDS, s: int = INNER) -> Column:
     """Anchors of a text in order, as array<bigint>; empty for a null text or one without words.
 
     The upper half of each is the anchor's hash, the lower half twice the number of its first word.
 
-    A text of fewer than ``2 * k - s - 1`` words may have no anchor, or none
-    that holds its first or last words, so its single words follow as anchors.
+    A text is framed by marks, ``k - 1`` before its first word and one after its
+    last.  The inner run that holds the last mark counts as the least of all, so
+    the first and last words of any text are in an anchor, and every word is.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    mark = lambda name: F.xxhash64(F.lit(name), F.lit("mark"))
 
-    def placed(anchor: Column, at: Column) -> Column:
-        return F.shiftleft(anchor.cast("bigint"), 32).bitwiseOR(F.shiftleft(at.cast("bigint"), 1))
-
-    def chosen(runs: Column, hashes: Column) -> Column:
+    def chosen(runs: Column, framed: Column) -> Column:
         inner = k - s + 1
-        starts = F.filter(F.sequence(F.lit(1), F.size(hashes) - k + 1), lambda i: F.array_min(F.slice(runs, i, F.lit(inner)))
+        starts = F.filter(F.sequence(F.lit(1), F.size(framed) - k + 1), lambda i: F.array_min(F.slice(runs, i, F.lit(inner)))
                           == F.least(F.element_at(runs, i), F.element_at(runs, i + inner - 1)))
-        return F.transform(starts, lambda i: placed(F.hash(F.slice(hashes, i, F.lit(k))), i))
+        return F.transform(starts, lambda i: F.shiftleft(F.hash(F.slice(framed, i, F.lit(k))).cast("bigint"), 32)
+                           .bitwiseOR(F.shiftleft(i.cast("bigint"), 1)))
 
     def of_words(hashes: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(hashes) - s + 1), lambda i: F.xxhash64(F.slice(hashes, i, F.lit(s))))
-        none = F.array().cast("array<bigint>")
-        return F.concat(F.when(F.size(hashes) >= k, let(runs, lambda r: chosen(r, hashes))).otherwise(none),
-                        F.when(F.size(hashes) < 2 * k - s - 1, F.transform(hashes, lambda h, i: placed(F.hash(h), i + 1))).otherwise(none))
+        framed = F.concat(F.array_repeat(mark("start"), k - 1), hashes, F.array(mark("end")))
+        runs = lambda all_words: F.concat(F.transform(F.sequence(F.lit(1), F.size(all_words) - s), lambda i: F.xxhash64(F.slice(all_words, i, F.lit(s)))),
+                                          F.array(F.lit(LOWEST)))
+        return F.when(F.size(hashes) > 0, let(framed, lambda f: let(runs(f), lambda r: chosen(r, f)))).otherwise(F.array().cast("array<bigint>"))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
@@ -53,7 +54,7 @@ def hashes_of(placed: Column) -> Column:
     return F.transform(placed, lambda a: F.shiftright(a, 32).cast("int"))
 
 
-def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
+def anchors(text: Column, k: int = WORDS, s: int = INNER) -> Column:
     """Hashes of a text's anchors in order, as array<int>."""
     return hashes_of(placed_anchors(text, k, s))
 
@@ -94,55 +95,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(let(let(let(both, moves), most_common), lambda m: let(shared(m), lambda n: n / (every - n))))
 
 
-def with_next(docs: DataFrame, blocks: int | None = None) -> DataFrame:
-    """(doc_id, text, next_text, block, later, tie) of each row, the next document having the next smaller doc_id.
+def fingerprint_documents(docs: DataFrame, k: int = WORDS, s: int = INNER) -> DataFrame:
+    """(doc_id, anchors, fingerprint) of every row: the text's placed anchors, and their hashes as text.
 
-    The last document is followed by the first.  Rows are dealt into blocks of
-    neighbouring ids whose bounds are existing ids; each block's first row is
-    also sent to the block before it, flagged in ``later``, so that looking one
-    row ahead never leaves a block, and texts are shuffled once.  Null ids come
-    last; rows that share an id are ordered by a hash of their text.
-    """
-    spark = docs.sparkSession
-    blocks = blocks or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LOWEST))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), rank.alias("rank"))
-    shares = F.array(*[F.lit(i / blocks) for i in range(1, blocks + 1)])
-    found = docs.select(rank.alias("rank")).agg(F.percentile_approx("rank", shares, 10 * blocks), F.max("rank")).first()
-    tops = sorted({*(found[0] or []), *([found[1]] if found[1] is not None else [])}, reverse=True)
-    bounds = F.array(*[F.lit(t).cast("bigint") for t in tops]).cast("array<bigint>")
-    block = F.size(F.filter(bounds, lambda b: b >= F.col("rank"))) - 1
-    before = F.when(F.col("block") > 0, F.col("block") - 1).otherwise(len(tops) - 1)
-    own = F.struct("block", F.lit(False).alias("later"))
-    copies = F.when(F.array_contains(bounds, F.col("rank")), F.array(own, F.struct(before.alias("block"), F.lit(True).alias("later")))).otherwise(F.array(own))
-    dealt = rows.withColumn("block", block).withColumn("at", F.explode(copies)).select(
-        "doc_id", "text", "rank", F.col("at.block").alias("block"), F.col("at.later").alias("later"), F.xxhash64("text").alias("tie"))
-    return dealt.withColumn("next_text", F.lead("text").over(in_order()))
-
-
-def in_order() -> Window:
-    return Window.partitionBy("block").orderBy("later", F.col("rank").desc(), "tie")
-
-
-def edited(text: Column, following: Column) -> Column:
-    """``text`` with its last half (rounded down) replaced by as many of the first code points of ``following``."""
-    half = F.floor(F.length(text) / 2).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(following, F.lit(1), half))
-
-
-def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
-    """Fingerprint of every row and of its edited text, with their likeness and that to the next document's.
-
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next.  A null text counts as empty.
+    Null texts, and those without words, have no anchors and an empty
+    fingerprint.  Repeated rows and null ids are treated like any other, and an
+    empty table gives no rows.
     """
-    both = (with_next(docs).withColumn("other", edited(F.col("text"), F.coalesce("next_text", F.lit(""))))
-            .select("doc_id", "block", "later", "rank", "tie", F.length("text").cast("bigint").alias("n_chars"),
-                    F.when(~F.col("later"), F.sha2("other", 256)).alias("edited_sha256"),
-                    placed_anchors(F.col("text"), k, s).alias("own"),
-                    F.when(~F.col("later"), placed_anchors(F.col("other"), k, s)).alias("changed")))
-    following = both.withColumn("next_own", F.lead("own").over(in_order())).filter(~F.col("later"))
-    return following.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(hashes_of(F.col("own"))).alias("fingerprint"),
-                            fingerprint_text(hashes_of(F.col("changed"))).alias("edited_fingerprint"),
-                            likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                            likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+    found = docs.select(F.col("doc_id").cast("bigint"), placed_anchors(F.col("text"), k, s).alias("anchors"))
+    return found.withColumn("fingerprint", fingerprint_text(hashes_of(F.col("anchors"))))
