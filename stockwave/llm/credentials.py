@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.llm.columns import let, running_totals
+from stockwave.llm.columns import cutter, let, running, running_totals
 from stockwave.session import save_table
 
 VALUE = r"""["']?\x20*[:=]\x20*["']?"""
@@ -115,19 +115,23 @@ def span_text(spans: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every span found replaced by ``mark``, overlapping ones by a single mark; n_chars follows the text."""
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        more = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before, F.lit(mark)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), more.alias("parts"))
+    """``docs`` with every span found replaced by ``mark``, overlapping ones by a single mark; n_chars follows the text.
 
+    Texts without secrets stay as they are, null ones too.  Repeated rows are
+    treated alike, all other columns are kept, and an empty table gives no rows.
+    """
     text = F.col("doc.text")
-    zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    rebuilt = F.aggregate("spans", zero, step, lambda a: F.concat(
-        F.array_join(a["parts"], ""), F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
+
+    def rebuilt(cut) -> Column:
+        def with_ends(ends: Column) -> Column:
+            done = lambda i: F.when(i > 0, F.get(ends, i - 1)).otherwise(F.lit(0).cast("bigint"))
+            marked = F.transform("spans", lambda s, i: F.when(s["start"] >= done(i), F.concat(cut(done(i), s["start"]), F.lit(mark))).otherwise(""))
+            return F.concat(F.array_join(marked, ""), cut(F.element_at(ends, -1), F.length(text).cast("bigint")))
+        return let(running(F.transform("spans", lambda s: s["stop"]), lambda last, stop: F.greatest(last, stop)), with_ends)
+
     found = find_secrets(docs, docs.columns)
     hit = F.size("spans") > 0
-    new = found.select("doc", F.when(hit, rebuilt).otherwise(text).alias("clean"), hit.alias("hit"))
+    new = found.select("doc", F.when(hit, cutter(text, rebuilt)).otherwise(text).alias("clean"), hit.alias("hit"))
     columns = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(F.col("hit"), F.length("clean")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)

@@ -4,7 +4,8 @@ Every language gets a codeword of bits.  For each bit a binary classifier over
 hashed character n-grams says how far the text leans to 1 or 0; the language
 whose codeword loses least against all of them, each weighted by how well it
 did in training, is chosen.  A few wrong bits are thereby outvoted.  Texts
-whose two best codewords lose almost the same are flagged as ambiguous.
+whose two best codewords lose almost the same are flagged as ambiguous, and so
+are those whose halves clearly decode to different languages.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.llm.ngrams import hashed_ngrams
+from stockwave.llm.ngrams import hashed_ngrams, rows_within
 
 UNKNOWN = "und"
 SIZES = (1, 2, 3)
@@ -63,14 +64,18 @@ class LanguageModel:
     bias: np.ndarray      # bits
     trust: np.ndarray     # bits, sums to 1
 
+    def losses(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far each row of ``features`` leans on every bit, and what each language's codeword loses against that."""
+        lean = x @ self.weights + self.bias
+        return lean, (np.logaddexp(0, -lean[:, None, :] * self.code[None]) * self.trust).sum(2)
+
     def predict(self, texts: list[str | None], margin: float) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score and ambiguity of each text."""
+        """Language and score of each text, and whether its two best languages are nearly equal."""
         x = features(texts)
         letters = x.any(1)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
-        lean = x @ self.weights + self.bias
-        loss = (np.logaddexp(0, -lean[:, None, :] * self.code[None]) * self.trust).sum(2)
+        _, loss = self.losses(x)
         share = np.exp(-(loss - loss.min(1, keepdims=True)) * len(self.trust))
         share /= share.sum(1, keepdims=True)
         order = np.sort(share, axis=1)
@@ -79,6 +84,22 @@ class LanguageModel:
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)],
                 np.where(letters, share.max(1), 0.0).astype(float), unsure)
 
+    def mixed(self, texts: list[str | None], lead: float = 4.0) -> np.ndarray:
+        """Whether the halves of each text are in different languages.
+
+        Both must be clear: on the bits in which the codewords of a half's two
+        best languages differ, it leans to the first by ``lead`` on average.
+        """
+        if len(self.languages) < 2:
+            return np.zeros(len(texts), bool)
+        halves = [half for t in texts for half in ((t or "")[:len(t or "") // 2], (t or "")[len(t or "") // 2:])]
+        lean, loss = self.losses(features(halves))
+        order = np.argsort(loss, axis=1, kind="stable")
+        first, second = self.code[order[:, 0]], self.code[order[:, 1]]
+        apart = first != second
+        clear = (lean * first * apart).sum(1) / np.maximum(apart.sum(1), 1) >= lead
+        return (order[::2, 0] != order[1::2, 0]) & clear[::2] & clear[1::2]
+
 
 def fit(x: np.ndarray, lang: list[str], rounds: int = 80, rate: float = 0.3) -> LanguageModel:
     """Fit one logistic classifier for each bit of the codewords, all at once, on rows of ``features``."""
@@ -100,11 +121,12 @@ def fit(x: np.ndarray, lang: list[str], rounds: int = 80, rate: float = 0.3) ->
     return LanguageModel(languages, code, w, b, trust / trust.sum() if trust.size else trust)
 
 
-def learn(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
+def learn(labelled: DataFrame, rows_per_language: int = 1000, max_bytes: int = 1 << 28) -> LanguageModel:
     """Train on (text, lang) rows, about ``rows_per_language`` texts of each language, chosen by a hash of the text.
 
     Copies of a text count once.  Only the chosen texts' features come to the
-    driver: 8 kB for each.
+    driver, 8 kB for each and ``max_bytes`` together; with very many languages
+    each therefore gets fewer texts.
     """
     usable = (labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
               .select("text", "lang", F.xxhash64("text", F.lit("language")).alias("key")))
@@ -128,8 +150,8 @@ def learn(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array([r.tobytes() for r in rows], pa.binary())],
                                                  ["lang", "key", "x"])
 
-    rows = (usable.filter(draw < odds[F.col("lang")]).mapInArrow(run, "lang string, key bigint, x binary")
-            .dropDuplicates(["lang", "key"]).select("lang", "x").collect())
+    rows = rows_within(usable.filter(draw < odds[F.col("lang")]).mapInArrow(run, "lang string, key bigint, x binary")
+                       .dropDuplicates(["lang", "key"]), "key", max_bytes)
     rows.sort(key=lambda r: (r["lang"], bytes(r["x"])))
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
     keep = x.any(1)
@@ -141,8 +163,9 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.002) -> Da
 
     A null text, an empty one or one without a letter is ``und`` with score 0.
     ``ambiguous`` marks texts whose two best languages' shares of the score
-    differ by less than ``margin``.  Of equal shares the first language by
-    name wins.
+    differ by less than ``margin``, or whose halves are in different languages.
+    Of equal shares the first language by name wins.  Repeated rows are judged
+    alike, and an empty table gives no rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -150,7 +173,9 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.002) -> Da
         for batch in batches:
             texts = batch.column(1)
             for at in range(0, batch.num_rows, BATCH):
-                lang, score, unsure = sent.value.predict(texts.slice(at, BATCH).to_pylist(), margin)
+                part = texts.slice(at, BATCH).to_pylist()
+                lang, score, unsure = sent.value.predict(part, margin)
+                unsure = unsure | sent.value.mixed(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, BATCH), pa.array(lang), pa.array(score), pa.array(unsure)],
                     ["doc_id", "lang_pred", "score", "ambiguous"])
@@ -160,7 +185,15 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.002) -> Da
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, margin: float = 0.002) -> DataFrame:
-    """``docs`` without the rows whose language is unknown or ambiguous."""
+    """``docs`` without the rows whose language can't be told.
+
+    Those are texts without a letter, null and empty ones among them, and texts
+    whose two best languages are nearly equal.  A text with a half in each of two
+    known languages stays.  Repeated rows are kept or dropped alike.  A model
+    that knows no language can't tell any text from another and keeps all.
+    """
+    if not model.languages:
+        return docs
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")

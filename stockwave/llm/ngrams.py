@@ -6,6 +6,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame, Row
 
 SLICE = 1 << 21
 CODES = sys.maxunicode + 1
@@ -67,3 +68,17 @@ def hashed_ngrams(texts: list[str | None], sizes: tuple[int, ...], bits: int) ->
                 good = whole & text_at & (inside if n == 1 else np.concatenate([[False], inside[:-1]]) | inside)
                 mixed = (hashed[good] ^ np.uint32(n * 0x3C6EF372 & 0xFFFFFFFF)) * np.uint32(2654435761)
                 yield own[good], ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+
+
+def rows_within(rows: DataFrame, key: str, max_bytes: int, parts: int = 16) -> list[Row]:
+    """Rows for training on the driver, in an order fixed by a hash of ``key``, until their binary columns hold ``max_bytes``.
+
+    They come a part at a time, so the driver never holds much more than that.
+    """
+    taken, held = [], 0
+    for row in rows.repartition(parts, key).sortWithinPartitions(key).toLocalIterator():
+        taken.append(row)
+        held += sum(len(value) for value in row if isinstance(value, (bytes, bytearray)))
+        if held >= max_bytes:
+            break
+    return taken

@@ -90,7 +90,7 @@ class ChunkTable:
     tokens that start with one tell the chunks apart.
     """
 
-    def __init__(self, of_string: Callable[[str], bytes], tokens: dict[int, bytes], limit: int = 700_000):
+    def __init__(self, of_string: Callable[[str], bytes], tokens: dict[int, bytes], limit: int):
         self.of_string, self.limit = of_string, limit
         self.opens = np.zeros(max(tokens) + 1, bool)
         self.opens[[i for i, token in tokens.items() if token.startswith(b" ")]] = True
@@ -131,14 +131,14 @@ class Encoder:
     a fraction of the time.  The library itself encodes texts with special strings.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache: int = 700_000):
         import tiktoken
 
         self.tokenizer, self.special, parts = read_tokenizer(definition)
         ranks = byte_ranks({s: i for s, i in parts["model"]["vocab"].items() if s not in self.special}, parts["model"]["merges"])
         merger = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.chunks = ChunkTable(lambda string: merger.encode_to_numpy(string).astype("<u4", copy=False).tobytes(),
-                                 {i: token for token, i in ranks.items()})
+                                 {i: token for token, i in ranks.items()}, cache)
 
     def whole_text(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.llm.ngrams import hashed_ngrams
+from stockwave.llm.ngrams import hashed_ngrams, rows_within
 
 SIZES = (3, 4)
 BITS = 17
@@ -113,23 +113,25 @@ def fit(grams: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarray, w
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(label, distinct n-grams, their counts) of each (text, label) row."""
+    """(label, distinct n-grams, their counts) of each (id, text, label) row."""
     for batch in batches:
         grams, counts = [], []
-        for text in batch.column(0):
+        for text in batch.column(1):
             every = [g for _, g in hashed_ngrams([damped(text.as_py())], SIZES, BITS)]
             every.append(np.full(NEUTRAL_COUNT, NEUTRAL, np.uint32))
             distinct, times = np.unique(np.concatenate(every), return_counts=True)
             grams.append(distinct.astype("<u4").tobytes())
-            counts.append(np.minimum(times, 65535).astype("<u2").tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(grams, pa.binary()), pa.array(counts, pa.binary())],
-                                         ["label", "grams", "counts"])
+            counts.append(times.astype("<u4").tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(grams, pa.binary()), pa.array(counts, pa.binary())],
+                                         ["labelled", "label", "grams", "counts"])
 
 
-def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows: int = 4000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows: int = 4000,
+          max_bytes: int = 1 << 28) -> ToxicityModel:
     """Train on about ``toxic_rows`` documents labelled 1 and ``clean_rows`` labelled 0, chosen by a hash of their ids.
 
-    Only the chosen documents' distinct n-grams come to the driver.  With no
+    Only the chosen documents' distinct n-grams come to the driver, at most
+    ``max_bytes`` of them; with very long texts that means fewer texts.  With no
     usable label, or one kind only, the model gives every text that kind's share.
     """
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select(
@@ -138,9 +140,9 @@ def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows
     draw = F.pmod(F.xxhash64("labelled", F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
     odds = F.when(F.col("label") == 1, toxic_rows / counts.get(1, 1)).otherwise(clean_rows / counts.get(0, 1))
     chosen = F.broadcast(usable.filter(draw < odds))  # at most about toxic_rows + clean_rows ids
-    rows = (docs.select(F.col("doc_id").cast("bigint").alias("labelled"), "text").join(chosen, "labelled")
-            .filter(F.length("text") > 0).select("text", "label")
-            .mapInArrow(_features, "label int, grams binary, counts binary").collect())
+    rows = rows_within(docs.select(F.col("doc_id").cast("bigint").alias("labelled"), "text").join(chosen, "labelled")
+                       .filter(F.length("text") > 0).select("labelled", "text", "label")
+                       .mapInArrow(_features, "labelled bigint, label int, grams binary, counts binary"), "labelled", max_bytes)
     rows.sort(key=lambda r: (r["label"], bytes(r["grams"])))
     y = np.array([r["label"] for r in rows], np.int64)
     if len(set(y.tolist())) < 2:
@@ -148,7 +150,7 @@ def learn(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2000, clean_rows
         bias = np.log(np.clip([1 - share, share], 1e-3, 1)).astype(np.float32)
         return ToxicityModel(np.zeros((1 << BITS, 1), np.float32), np.zeros((1, 2), np.float32), bias)
     # Views of the bytes received: shares are worked out a batch at a time, to keep the driver small.
-    return fit([np.frombuffer(r["grams"], "<u4") for r in rows], [np.frombuffer(r["counts"], "<u2") for r in rows], y)
+    return fit([np.frombuffer(r["grams"], "<u4") for r in rows], [np.frombuffer(r["counts"], "<u4") for r in rows], y)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
