@@ -78,7 +78,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class BytePairs:
     """Encoder and decoder for the content of a file of ranks: a line with a token in base64 and its id for each."""
 
-    def __init__(self, content: bytes, cache: int = 500_000):
+    def __init__(self, content: bytes, cache: int = 300_000):
         self.ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, content.splitlines())}
         self.token = {i: token for token, i in self.ranks.items()}
         self.merged = Learned(lambda piece: array("i", merge_bytes(piece.encode(), self.ranks)).tobytes(), cache)
@@ -102,9 +102,10 @@ def shared_pairs(content: bytes) -> BytePairs:
     return BytePairs(content)
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -> DataFrame:
     """(doc_id, ids) of every row, ``ids`` being the whole text's token ids as array<int>.
 
+    ``with_decoded`` adds the bytes that the ids stand for, as a check that nothing is lost.
     Null and empty texts have an empty array.  Repeated rows and null ids are
     encoded like any other, other columns are ignored, and an empty table gives no rows.
     """
@@ -120,10 +121,13 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                     ends.append(ends[-1] + len(ids) // 4)
                 values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(found))])
                 offsets = pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(offsets, values)],
-                                                 ["doc_id", "ids"])
+                columns = {"doc_id": batch.column(0).slice(a, b - a), "ids": pa.ListArray.from_arrays(offsets, values)}
+                if with_decoded:
+                    columns["decoded"] = pa.array([table.decode(memoryview(ids).cast("i").tolist()) for ids in found], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, "doc_id bigint, ids array<int>" + ", decoded binary" * with_decoded)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -110,8 +110,7 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded for many languages and decoded again, with digests of both."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    found = byte_pairs.decode(byte_pairs.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    found = byte_pairs.encode(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_decoded=True)
     return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
