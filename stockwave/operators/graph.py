@@ -8,6 +8,7 @@ convergence measure), never the data.
 
 from __future__ import annotations
 
+import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
@@ -91,7 +92,56 @@ def retweet_nodes(retweets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+def _write_buckets(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Write ``df`` in buckets of ``keys``, as many as shuffles have partitions, so joins on them leave it in place."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"buckets_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the catalog's entry: the files have a path of their own
+    return stored
+
+
+def weighted_links(retweets: DataFrame, part_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Who passes which share of credit to whom, and who passes any.
+
+    The first table has (src, part, dst, p), where the shares p of a source
+    sum to 1, stored in buckets of source and part.  A source with more than
+    ``part_edges`` links has them in several parts, so no bucket holds them
+    all.  The second table has (src, out_w, parts), one row for each source.
+    """
+    root = new_run_path(retweets.sparkSession, "links")
+    links = save_table(
+        retweets.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != F.col("user_id")))
+        .groupBy(F.col("subscriber_id").alias("src"), F.col("user_id").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("w")), "links", f"{root}/weights")
+    # Written before it is joined, so that adaptive execution can split a source with very many links.
+    sources = save_table(
+        links.groupBy("src").agg(F.sum("w").alias("out_w"),
+                                 F.ceil(F.count(F.lit(1)) / part_edges).cast("int").alias("parts")),
+        "sources", f"{root}/sources")
+    shares = links.join(sources, "src", "inner").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst",
+        (F.col("w") / F.col("out_w")).alias("p"))
+    return _write_buckets(shares, f"{root}/shares", "src", "part"), sources
+
+
+def passed_credit(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Credit that each node receives in one round: (id, c).
+
+    ``links`` stay where they are stored; the ranks of sources, one row for
+    each part of their links, move to them.
+    """
+    sent = ranks.filter(F.col("parts") > 0).select(
+        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "rank")
+    return (links.join(sent, ["src", "part"], "inner")
+            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+
+
+def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+                  part_edges: int = 1_000_000) -> DataFrame:
     """PageRank where each retweet passes credit from the subscriber to the user.
 
     Repeated rows and rows of different messages add edge weight; self
@@ -100,45 +150,36 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9)
     more than ``tol`` relative to itself.  Returns (user_id, rank) summing
     to 1.
 
-    Each round joins the weighted edges to the ranks (an inner join, so
-    adaptive execution can broadcast the ranks or split a user with a huge
-    out-degree), sums the contributions per node and writes the new ranks
-    as a table; the round's largest change and the dangling mass for the
-    next round are observed during that write, so a round is one job and
-    the lineage never grows.
+    Links are stored once in buckets of their source, and only ranks move to
+    them.  Each round's ranks are written as a table; the largest change and
+    the rank of nodes without out-edges are observed during that write, so a
+    round is one job and the lineage never grows.
     """
     spark = retweets.sparkSession
     root = new_run_path(spark, "pagerank")
-    links = (retweets.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != F.col("user_id")))
-             .groupBy(F.col("subscriber_id").alias("src"), F.col("user_id").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("w")))
-    out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges, _ = _write_round(links.join(out_weight, "src", "inner")
-                            .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), f"{root}/edges")
+    links, sources = weighted_links(retweets, part_edges)
     nodes = (retweet_nodes(retweets)
-             .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-             .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    ranks, counted = _write_round(nodes, f"{root}/nodes", n=F.count(F.lit(1)),
-                                  d=F.count(F.when(F.col("dangling"), 1)))
+             .join(sources.select(F.col("src").alias("id"), "parts"), "id", "left")
+             .select("id", F.coalesce("parts", F.lit(0)).alias("parts")))
+    idle = F.col("parts") == 0
+    ranks, counted = _write_round(nodes, f"{root}/nodes", n=F.count(F.lit(1)), d=F.count_if(idle))
     n = counted["n"]
     if n == 0:
         return ranks.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = counted["d"] / n
+    idle_rank = counted["d"] / n
     base = (1.0 - damping) / n
     for i in count():
-        contrib = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src", "inner")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = ranks.join(contrib, "id", "left").select(
-            "id", "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
+        new = ranks.join(passed_credit(links, ranks), "id", "left").select(
+            "id", "parts",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(idle_rank / n))).alias("rank"),
             F.col("rank").alias("old"))
         ranks, measured = _write_round(
             new, f"{root}/round={i}",
             delta=F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-            dm=F.sum(F.when(F.col("dangling"), F.col("rank"))))
+            dm=F.sum(F.when(idle, F.col("rank"))))
         ranks = ranks.drop("old")
-        dangling_mass = measured["dm"] or 0.0
+        idle_rank = measured["dm"] or 0.0
         if measured["delta"] < tol:
             break
     return ranks.select(F.col("id").alias("user_id"), "rank")

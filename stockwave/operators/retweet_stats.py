@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwave.operators.distinct import distinct_counts
 from stockwave.operators.stock import utc_floor
 from stockwave.session import save_table
 
@@ -21,15 +22,9 @@ def message_retweet_totals(retweets: DataFrame) -> DataFrame:
         F.max("retweeted_at").alias("last_retweeted_at"))
 
 
-def distinct_reach_approx(retweets: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct retweeters per message from mergeable HLL sketches.
-
-    Sketches are built per task and merged, so a viral message never gathers
-    its rows in one place; small groups stay in exact list mode.
-    """
-    return retweets.groupBy("message_id").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("subscriber_id", lg_k)), F.lit(0))
-        .cast("bigint").alias("approx_retweeters"))
+def distinct_reach_approx(retweets: DataFrame) -> DataFrame:
+    """Distinct retweeters per message, exact for small audiences and within about 1% for large ones."""
+    return distinct_counts(retweets, "message_id", F.col("subscriber_id"), "approx_retweeters")
 
 
 def retweet_hourly_counts(retweets: DataFrame) -> DataFrame:
@@ -155,8 +150,9 @@ def published_dataset_checks(users: DataFrame, texts: DataFrame, authors: DataFr
     conflicting = (authors.groupBy("message_id").agg(F.count_distinct("author_id").alias("n"))
                    .filter(F.col("n") >= 2))
     copies = retweets.groupBy(*RETWEET_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    author_ids = authors.select("message_id").distinct()
-    user_ids = users.select("user_id").distinct()
+    # Written before they are joined, so that adaptive execution can split a hot message or user.
+    author_ids = save_table(authors.select("message_id").distinct(), "authored_messages")
+    user_ids = save_table(users.select("user_id").distinct(), "known_users")
     no_author = retweets.select("message_id").join(author_ids, "message_id", "left_anti")
     known_sub = user_ids.select(F.col("user_id").alias("subscriber_id"), F.lit(True).alias("_ks"))
     unknown = (retweets.select("user_id", "subscriber_id")

@@ -45,7 +45,8 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, shingle_size:
                       .withColumn("len", F.size("sh")), "near_duplicate_docs", new_run_path(spark, "near_dup"))
     # Candidates are found by the shingles' hashes, which are smaller to shuffle; a collision only adds a candidate.
     tokens = docs.select("doc", "len", F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("s"))
-    freq = tokens.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
+    # Written before it is joined, so that adaptive execution can split a shingle found in most texts.
+    freq = save_table(tokens.groupBy("s").agg(F.count(F.lit(1)).alias("df")), "shingle_counts")
     prefix_len = (F.col("len") - F.ceil(F.col("len") * F.lit(threshold)) + 1).cast("int")
     ordered = Window.partitionBy("doc").orderBy("df", "s")
     prefixes = (tokens.join(freq, "s", "inner")

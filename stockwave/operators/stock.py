@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockwave.operators.distinct import distinct_counts
 from stockwave.operators.latest import latest_rows
 from stockwave.session import save_table
 
@@ -159,21 +160,22 @@ def warehouse_stock_rollup(current: DataFrame) -> DataFrame:
     """Total current stock per (warehouse, product), per warehouse and overall.
 
     ``rollup`` computes the levels in one aggregation; ``grouping_id`` tells a
-    rolled-up NULL from a stored NULL warehouse or product.  Without any stock
-    the overall row is still there, with zero rows.
+    rolled-up NULL from a stored NULL warehouse or product.  One row that
+    counts for nothing is added, so that the overall row is there without any
+    stock too, with zero rows.
     """
-    none = current.agg(F.count(F.lit(1)).alias("rows")).filter("rows = 0").select(
-        F.lit("total").alias("level"), F.lit(None).cast("string").alias("warehouse"),
-        F.lit(None).cast("string").alias("product"), F.lit(None).cast(T.DecimalType(28, 2)).alias("total_amount"),
-        "rows", F.lit(0).cast("bigint").alias("positions"))
-    agg = current.rollup("warehouse", "product").agg(
+    columns = ["warehouse", "product", "amount", KEY]
+    nothing = current.sparkSession.range(1).select(
+        *[F.lit(None).cast(current.schema[c].dataType).alias(c) for c in columns], F.lit(0).alias("_counts"))
+    agg = current.select(*columns, F.lit(1).alias("_counts")).unionByName(nothing).rollup("warehouse", "product").agg(
         F.grouping_id().alias("_gid"),
         F.sum("amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_counts").alias("rows"),
         F.count_distinct(KEY).alias("positions"))
     level = (F.when(F.col("_gid") == 0, "product")
               .when(F.col("_gid") == 1, "warehouse").otherwise("total"))
-    return agg.select(level.alias("level"), "warehouse", "product", "total_amount", "rows", "positions").unionByName(none)
+    return (agg.select(level.alias("level"), "warehouse", "product", "total_amount", "rows", "positions")
+            .filter((F.col("rows") > 0) | (F.col("level") == "total")))
 
 
 def orphan_readings(readings: DataFrame, positions: DataFrame) -> DataFrame:
@@ -250,16 +252,9 @@ def amount_quantiles_approx(readings: DataFrame, positions: DataFrame, accuracy:
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def distinct_products_approx(positions: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct non-NULL products per warehouse (HLL sketch).
-
-    The sketch keeps exact coupon lists while a group is small, so small
-    counts come out exact; large ones are within about 1%.  The sketch skips
-    empty strings, so every product gets a character in front.
-    """
-    return positions.groupBy("warehouse").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "product"), lg_k)), F.lit(0))
-        .cast("bigint").alias("approx_products"))
+def distinct_products_approx(positions: DataFrame) -> DataFrame:
+    """Distinct non-NULL products per warehouse, exact for small ranges and within about 1% for large ones."""
+    return distinct_counts(positions, "warehouse", F.col("product"), "approx_products")
 
 
 def reading_outliers(readings: DataFrame, positions: DataFrame, threshold: float = 4.0) -> DataFrame:

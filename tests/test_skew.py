@@ -8,10 +8,14 @@ user 2 (a first-wave retweeter) send most of them.
 import pytest
 from pyspark.sql import functions as F
 
+from stockwave.operators import cascade, retweet_stats
+from stockwave.operators.graph import passed_credit, weighted_links
+from stockwave.operators.similarity import near_duplicate_texts
 from stockwave.plans import cascades as cj
 from stockwave.plans import graphs as gj
 from stockwave.plans import inventory as inv
 from stockwave.session import new_run_path
+from stockwave.sources.tables import read_table
 
 from table_checks import assert_matches_sql
 
@@ -71,3 +75,61 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_hot_keys(spark, skewed, job, sql):
     assert_matches_sql(job(spark, skewed), skewed, sql)
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Joins that never broadcast, and partitions that count as large from a few kilobytes on."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    """The plan as adaptive execution left it after running."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("operator,names", [
+    (cascade.first_wave, ["tweet_authors", "retweets"]),
+    (cascade.second_wave, ["tweet_authors", "retweets"]),
+    (retweet_stats.published_dataset_checks, ["tweet_users", "tweet_texts", "tweet_authors", "retweets"]),
+], ids=lambda case: getattr(case, "__name__", ""))
+def test_hot_keys_are_split(spark, skewed, small_partitions, operator, names):
+    assert "skew=true" in _final_plan(operator(*[read_table(spark, skewed, n) for n in names]))
+
+
+def test_shingles_of_most_texts_are_split(spark, small_partitions):
+    # Made up for the test: every text ends with the same words, and two long ones differ in their last word.
+    signed = spark.range(20_000).repartition(8).select(F.col("id").alias("message_id"), F.concat_ws(
+        " ", F.sha2(F.col("id").cast("string"), 256), F.md5(F.col("id").cast("string")), F.lit("sent from my phone"))
+        .alias("text"))
+    long = " ".join(f"word{i}" for i in range(60))
+    pair = spark.createDataFrame([(-1, f"{long} sent"), (-2, f"{long} kept")], "message_id bigint, text string")
+    found = near_duplicate_texts(signed.unionByName(pair))
+    assert "skew=true" in _final_plan(found)
+    assert found.count() == 1
+
+
+def test_links_stay_in_place(spark, small_partitions):
+    """Only ranks are shuffled to the links, and a source with many links has them in parts."""
+    retweets = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 500 + 2).cast("bigint").alias("subscriber_id"),
+        (F.col("id") + 1000).alias("user_id"))
+    links, sources = weighted_links(retweets, part_edges=100)
+    assert sources.filter("src = 1").first()["parts"] == 20
+    assert links.groupBy("src", "part").count().agg(F.max("count")).first()[0] < 200
+    credit = passed_credit(links, sources.select(F.col("src").alias("id"), "parts", F.lit(1.0).alias("rank")))
+    plan = credit._jdf.queryExecution().executedPlan().toString()
+    join = plan[plan.index("SortMergeJoin"):]
+    assert join.count("Exchange") == 1 and join.index("Bucketed: true") < join.index("Exchange")
+    assert credit.agg(F.sum("c")).first()[0] == pytest.approx(sources.count())
