@@ -27,7 +27,7 @@ def _write_round(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
     if metrics:
         df = df.observe(observed, *[expr.alias(name) for name, expr in metrics.items()])
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path), (observed.get if metrics else {})
+    return df.sparkSession.read.schema(df.schema).parquet(path), (observed.get if metrics else {})
 
 
 def cascade_reach(authors: DataFrame, retweets: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -129,15 +129,15 @@ def weighted_links(retweets: DataFrame, part_edges: int) -> tuple[DataFrame, Dat
 
 
 def passed_credit(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Credit that each node receives in one round: (id, c).
+    """Credit that nodes receive in one round, a row for each link: (id, c).
 
     ``links`` stay where they are stored; the ranks of sources, one row for
     each part of their links, move to them.
     """
     sent = ranks.filter(F.col("parts") > 0).select(
         F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "rank")
-    return (links.join(sent, ["src", "part"], "inner")
-            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+    return links.join(sent, ["src", "part"], "inner").select(
+        F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"))
 
 
 def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
@@ -151,7 +151,8 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     to 1.
 
     Links are stored once in buckets of their source, and only ranks move to
-    them.  Each round's ranks are written as a table; the largest change and
+    them.  What a node receives is summed in the same aggregate that carries
+    its old rank over, so nothing is joined back.  Each round's ranks are written as a table; the largest change and
     the rank of nodes without out-edges are observed during that write, so a
     round is one job and the lineage never grows.
     """
@@ -170,10 +171,11 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     idle_rank = counted["d"] / n
     base = (1.0 - damping) / n
     for i in count():
-        new = ranks.join(passed_credit(links, ranks), "id", "left").select(
-            "id", "parts",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(idle_rank / n))).alias("rank"),
-            F.col("rank").alias("old"))
+        carried = ranks.select("id", F.lit(0.0).alias("c"), "parts", F.col("rank").alias("old"))
+        new = (passed_credit(links, ranks).unionByName(carried, allowMissingColumns=True)
+               .groupBy("id").agg(F.sum("c").alias("c"), F.max("parts").alias("parts"), F.max("old").alias("old"))
+               .select("id", "parts", (F.lit(base + damping * idle_rank / n) + F.lit(damping) * F.col("c")).alias("rank"),
+                       "old"))
         ranks, measured = _write_round(
             new, f"{root}/round={i}",
             delta=F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),

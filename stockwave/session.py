@@ -72,12 +72,13 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back.
 
     The written table cuts the lineage: later stages and retries start from
-    committed files instead of recomputing the whole plan.
+    committed files instead of recomputing the whole plan.  Its columns are
+    known, so no job has to look them up in the files.
     """
     spark = df.sparkSession
     target = path or new_run_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
