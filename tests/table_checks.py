@@ -79,3 +79,14 @@ def assert_matches_sql(df, data_dir: str, sql: str, rel_tol: float = 1e-9):
     cols, expected = rows_of_duck(con, sql)
     assert list(df.columns) == list(cols), (df.columns, cols)
     assert_same_rows(rows_of_spark(df), expected, rel_tol)
+
+
+def shuffled_mb(spark, job) -> float:
+    """Megabytes of shuffle files that running ``job`` leaves."""
+    def size():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    before = size()
+    job()
+    return (size() - before) / 1e6
