@@ -87,6 +87,12 @@ def shuffled_mb(spark, job) -> float:
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
         return sum(files.apply(i).length() for i in range(files.size()))
 
-    before = size()
-    job()
-    return (size() - before) / 1e6
+    keep = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"  # else each query removes its files
+    usual = spark.conf.get(keep)
+    spark.conf.set(keep, "false")
+    try:
+        before = size()
+        job()
+        return (size() - before) / 1e6
+    finally:
+        spark.conf.set(keep, usual)
