@@ -1,10 +1,11 @@
 """Byte-level BPE by a file of ranks: texts to token ids and back.
 
 A text is cut into pieces by a public pattern, and the bytes of each piece are
-merged pair by pair, always the leftmost one of the lowest rank.  A segment
-tree over the byte positions knows that pair at any time; a merge changes three
-of its leaves, so even a piece of a million bytes takes time in proportion to
-its length times the logarithm of it.  A worker looks up pieces that it has seen.
+merged pair by pair, always the leftmost one of the lowest rank.  In a short
+piece that pair is searched anew for every merge.  In a long one a segment tree
+over the byte positions knows it at any time; a merge changes three of its
+leaves, so even a piece of a million bytes takes time in proportion to its
+length times the logarithm of it.  A worker looks up pieces that it has seen.
 """
 
 from __future__ import annotations
@@ -24,6 +25,28 @@ from stockwave.llm.tokens import ASCII_PRE_TOKEN, PRE_TOKEN, ChunkTable, Learned
 
 PIECE = regex.compile(PRE_TOKEN)
 NONE = (1 << 63) - 1
+SHORT = 100
+
+
+def pair_table(ranks: dict[bytes, int]) -> dict[int, int]:
+    """The id that two neighbouring ids merge into, by ``first << 32 | second``."""
+    return {ranks[token[:cut]] << 32 | ranks[token[cut:]]: i for token, i in ranks.items()
+            for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+
+
+def merge_ids(ids: list[int], pairs: dict[int, int]) -> list[int]:
+    """Merge the ids of a piece's bytes in place; the time grows with the square of their number."""
+    merged = pairs.get
+    found = [merged(a << 32 | b, NONE) for a, b in zip(ids, ids[1:])]
+    while found and (least := min(found)) != NONE:
+        i = found.index(least)
+        ids[i] = least
+        del ids[i + 1], found[i]
+        if i < len(found):
+            found[i] = merged(least << 32 | ids[i + 1], NONE)
+        if i:
+            found[i - 1] = merged(ids[i - 1] << 32 | least, NONE)
+    return ids
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -81,9 +104,16 @@ class BytePairs:
     def __init__(self, content: bytes, cache: int = 300_000):
         self.ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, content.splitlines())}
         self.token = {i: token for token, i in self.ranks.items()}
-        self.merged = Learned(lambda piece: array("i", merge_bytes(piece.encode(), self.ranks)).tobytes(), cache)
+        self.pairs, self.of_byte = pair_table(self.ranks), [self.ranks[bytes([b])] for b in range(256)]
+        self.merged = Learned(lambda piece: array("i", self.merge(piece.encode())).tobytes(), cache)
         self.chunks = ChunkTable(self.of_string, self.token, cache)
 
+    def merge(self, piece: bytes) -> list[int]:
+        """Ids of one piece, which must not be empty."""
+        if len(piece) > SHORT or piece in self.ranks:
+            return merge_bytes(piece, self.ranks)
+        return merge_ids([self.of_byte[b] for b in piece], self.pairs)
+
     def of_string(self, string: str) -> bytes:
         pieces = ASCII_PRE_TOKEN.findall(string) if string.isascii() else PIECE.findall(string)
         return b"".join(map(self.merged.__getitem__, pieces))

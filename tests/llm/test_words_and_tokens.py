@@ -116,6 +116,18 @@ def test_byte_pairs_equal_the_library(spark, docs):
         assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(text)
 
 
+def test_short_and_long_pieces_are_merged_alike():
+    own = byte_pairs.BytePairs(open(RANKS, "rb").read())
+    library = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=own.ranks, special_tokens={})
+    rng = random.Random(8)
+    for n in [*range(1, 40), *range(byte_pairs.SHORT - 3, byte_pairs.SHORT + 4)] * 10:
+        piece = "".join(rng.choice(rng.choice(["ab", "etaoinshr", "abcdefghijklmnopqrstuvwxyz"])) for _ in range(n))
+        ids = library.encode_ordinary(piece)
+        in_bytes = piece.encode()
+        assert own.merge(in_bytes) == byte_pairs.merge_bytes(in_bytes, own.ranks) == ids
+        assert in_bytes in own.ranks or byte_pairs.merge_ids([own.of_byte[b] for b in in_bytes], own.pairs) == ids
+
+
 def test_token_digests(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = token_digests_job(spark, str(tmp_path)).collect()
