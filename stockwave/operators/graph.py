@@ -9,9 +9,13 @@ convergence measure), never the data.
 from __future__ import annotations
 
 import uuid
+import zlib
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockwave.session import new_run_path, save_table
@@ -93,12 +97,14 @@ def retweet_nodes(retweets: DataFrame) -> DataFrame:
 
 
 def _write_buckets(df: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Write ``df`` in buckets of ``keys``, as many as shuffles have partitions, so joins on them leave it in place."""
+    """Write ``df`` in buckets of ``keys``, as many as shuffles have partitions, so joins on them leave it in place.
+
+    ``df`` should come partitioned by some of ``keys``, or every task writes a file for every bucket.
+    """
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"buckets_{uuid.uuid4().hex}"
-    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-     .option("path", path).saveAsTable(name))
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the catalog's entry: the files have a path of their own
     return stored
@@ -125,7 +131,8 @@ def weighted_links(retweets: DataFrame, part_edges: int) -> tuple[DataFrame, Dat
     shares = links.join(sources, "src", "inner").select(
         "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst",
         (F.col("w") / F.col("out_w")).alias("p"))
-    return _write_buckets(shares, f"{root}/shares", "src", "part"), sources
+    buckets = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _write_buckets(shares.repartition(buckets, "src", "part"), f"{root}/shares", "src", "part"), sources
 
 
 def passed_credit(links: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -140,6 +147,141 @@ def passed_credit(links: DataFrame, ranks: DataFrame) -> DataFrame:
         F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"))
 
 
+def _block(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks)).cast("int")
+
+
+def _to_every_block(rows: DataFrame, blocks: int) -> DataFrame:
+    return rows.withColumnRenamed("block", "source").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+
+def _roster(nodes: pa.Table) -> pa.Table:
+    """One row for a block: its nodes' ids in order (packed steps from one to the next, a null id last) and parts."""
+    nodes = nodes.sort_by("id")
+    ids = nodes["id"].drop_null().to_numpy()
+    return pa.table({"block": nodes["block"][:1],
+                     "ids": pa.array([zlib.compress(np.diff(ids, prepend=0).tobytes(), 1)]),
+                     "parts": pa.array([nodes["parts"].to_numpy().astype(np.int32).tobytes()])})
+
+
+def _ids(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), np.int64))
+
+
+def _tile(links: pa.Table, rosters: pa.Table) -> pa.Table:
+    """The links from one block of nodes to another, with places in the blocks' rosters instead of ids."""
+    ends = {r["role"]: r for r in rosters.to_pylist()}
+    if len(ends) < 2:  # one of the blocks has no nodes
+        return pa.table({"block": pa.array([], pa.int32()), "source": pa.array([], pa.int32()),
+                         **{c: pa.array([], pa.binary()) for c in ("src", "dst", "p", "idle")}})
+    to = ends["dst"]
+    src, dst = (np.searchsorted(_ids(ends[end]["ids"]), links[end].to_numpy()).astype(np.int32)
+                for end in ("src", "dst"))
+    order = np.lexsort((src, dst))
+    idle = (np.frombuffer(to["parts"], np.int32) == 0).tobytes() if to["block"] == to["source"] else None
+    return pa.table({"block": pa.array([to["block"]], pa.int32()), "source": pa.array([to["source"]], pa.int32()),
+                     "src": pa.array([src[order].tobytes()]), "dst": pa.array([dst[order].tobytes()]),
+                     "p": pa.array([links["p"].to_numpy()[order].tobytes()]), "idle": pa.array([idle], pa.binary())})
+
+
+def _next_state(tiles: pa.Table, mail: pa.Table, before: float, now: float, damping: float) -> pa.Table:
+    """One round of a block: its nodes' credit with the news of all blocks, and its own news for the next round.
+
+    A rank is ``damping`` times the node's credit plus what every node gets,
+    which was ``before`` and is ``now``.
+    """
+    own = next((r for r in mail.select(["block", "credit", "owed"]).to_pylist() if r["credit"] is not None), None)
+    if own is None:  # a block without nodes
+        return pa.table({"block": pa.array([], pa.int32()),
+                         **{c: pa.array([], pa.binary()) for c in ("credit", "owed", "news")},
+                         **{c: pa.array([], pa.float64()) for c in ("unit", "delta", "idle_rank")}})
+    old = np.frombuffer(own["credit"])
+    credit = old.copy()
+    told = {source.as_py(): np.frombuffer(news.as_py(), np.float16).astype(np.float64) * unit.as_py()
+            for source, news, unit in zip(mail["source"], mail["news"], mail["unit"])}
+    for source, src, dst, p, flags in zip(*(tiles[c] for c in ("source", "src", "dst", "p", "idle"))):
+        src, dst = (np.frombuffer(places.as_py(), np.int32) for places in (src, dst))
+        credit += np.bincount(dst, told[source.as_py()][src] * np.frombuffer(p.as_py()), len(credit))
+        if flags.is_valid:
+            idle = np.frombuffer(flags.as_py(), bool)
+    rank = now + damping * credit
+    change = rank - (before + damping * old)
+    owed = np.where(idle, 0.0, change + np.frombuffer(own["owed"], np.float32))
+    delta = (np.maximum(np.abs(change), np.abs(owed)) / rank).max()
+    unit = float(np.abs(owed).max()) / 2 ** 15 or 1.0
+    news = (owed / unit).astype(np.float16)
+    owed -= news.astype(np.float64) * unit
+    # What is still owed spreads like the rank of idle nodes meanwhile: if it were missing from the sum, rounds would
+    # converge much more slowly.
+    return pa.table({"block": pa.array([own["block"]], pa.int32()), "credit": [credit.tobytes()],
+                     "owed": [owed.astype(np.float32).tobytes()], "news": [news.tobytes()],
+                     "unit": [unit], "delta": [float(delta)], "idle_rank": [float(rank[idle].sum() + owed.sum())]})
+
+
+def settled_ranks(links: DataFrame, nodes: DataFrame, n: int, idle: int, damping: float, tol: float,
+                  blocks: int = 12) -> tuple[DataFrame, float]:
+    """Ranks that a round changes by no more than ``tol`` relative to themselves, and the rank of all idle nodes.
+
+    Nodes are dealt to ``blocks``.  The links to a block's nodes stay where
+    they are stored, and in each round the block gets from every block how
+    much its ranks changed, packed in half precision.  What that rounds off
+    is owed and goes with a later round, so the ranks keep full precision.
+    A round moves a few bytes for each node and block, however many links
+    there are and however many tasks read them.  Returns (id, parts, rank).
+    """
+    root = new_run_path(links.sparkSession, "settled_ranks")
+    rosters = save_table(nodes.withColumn("block", _block("id", blocks)).groupBy("block")
+                         .applyInArrow(_roster, "block int, ids binary, parts binary"), "rosters", f"{root}/rosters")
+    givers = _to_every_block(rosters, blocks)
+    takers = givers.select(F.col("source").alias("block"), F.col("block").alias("source"), "ids", "parts")
+    ends = givers.withColumn("role", F.lit("src")).unionByName(takers.withColumn("role", F.lit("dst")))
+    tiles = _write_buckets(
+        links.select(_block("dst", blocks).alias("block"), _block("src", blocks).alias("source"), "src", "dst", "p")
+        .groupBy("block", "source").cogroup(ends.groupBy("block", "source"))
+        .applyInArrow(_tile, "block int, source int, src binary, dst binary, p binary, idle binary"),
+        f"{root}/tiles", "block")
+
+    def first(batches):  # every rank is 1, the mean, until the last step
+        for batch in batches:
+            sizes = [len(parts.as_py()) // 4 for parts in batch["parts"]]
+            yield pa.RecordBatch.from_pydict({
+                "block": batch["block"], "credit": [bytes(8 * k) for k in sizes], "owed": [bytes(4 * k) for k in sizes],
+                "news": [np.ones(k, np.float16).tobytes() for k in sizes], "unit": [1.0] * len(sizes)})
+
+    state = rosters.select("block", "parts").mapInArrow(
+        first, "block int, credit binary, owed binary, news binary, unit double")
+    before, idle_rank = 1.0, float(idle)
+    for i in count():
+        now = 1.0 - damping + damping * idle_rank / n
+        own = F.col("block") == F.col("source")
+        mail = _to_every_block(state, blocks).select(
+            "block", "source", "news", "unit", F.when(own, F.col("credit")).alias("credit"),
+            F.when(own, F.col("owed")).alias("owed"))
+        state, measured = _write_round(
+            tiles.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(
+                partial(_next_state, before=before, now=now, damping=damping),
+                "block int, credit binary, owed binary, news binary, unit double, delta double, idle_rank double"),
+            f"{root}/round={i}", delta=F.max("delta"), idle_rank=F.sum("idle_rank"))
+        before, idle_rank = now, measured["idle_rank"]
+        if measured["delta"] < tol:
+            break
+
+    def ranks(batches):
+        for batch in batches:
+            for ids, parts, credit in zip(batch["ids"], batch["parts"], batch["credit"]):
+                rank = (before + damping * np.frombuffer(credit.as_py())) / n
+                known = _ids(ids.as_py())
+                yield pa.RecordBatch.from_pydict({
+                    "id": pa.array(np.resize(known, len(rank)) if len(known) else np.zeros(len(rank), np.int64),
+                                   mask=np.arange(len(rank)) >= len(known)),
+                    "parts": np.frombuffer(parts.as_py(), np.int32), "rank": rank})
+
+    rows = rosters.join(state.select("block", "credit"), "block").select("ids", "parts", "credit").mapInArrow(
+        ranks, "id bigint, parts int, rank double")
+    return save_table(rows, "ranks", f"{root}/ranks"), idle_rank / n
+
+
 def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                   part_edges: int = 1_000_000) -> DataFrame:
     """PageRank where each retweet passes credit from the subscriber to the user.
@@ -150,11 +292,14 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     more than ``tol`` relative to itself.  Returns (user_id, rank) summing
     to 1.
 
-    Links are stored once in buckets of their source, and only ranks move to
-    them.  What a node receives is summed in the same aggregate that carries
-    its old rank over, so nothing is joined back.  Each round's ranks are written as a table; the largest change and
-    the rank of nodes without out-edges are observed during that write, so a
-    round is one job and the lineage never grows.
+    ``settled_ranks`` does most rounds on packed blocks of nodes.  The last
+    round or rounds go over the single links in double precision and so
+    confirm the result: links are stored in buckets of their source, only
+    ranks move to them, and what a node receives is summed in the same
+    aggregate that carries its old rank over.  Each round's ranks are written
+    as a table; the largest change and the rank of nodes without out-edges
+    are observed during that write, so a round is one job and the lineage
+    never grows.
     """
     spark = retweets.sparkSession
     root = new_run_path(spark, "pagerank")
@@ -167,8 +312,7 @@ def user_pagerank(retweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     n = counted["n"]
     if n == 0:
         return ranks.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank"))
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    idle_rank = counted["d"] / n
+    ranks, idle_rank = settled_ranks(links, ranks, n, counted["d"], damping, tol)
     base = (1.0 - damping) / n
     for i in count():
         carried = ranks.select("id", F.lit(0.0).alias("c"), "parts", F.col("rank").alias("old"))

@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from stockwave.operators import graph
 from stockwave.plans import graphs as gj
 
 from table_checks import assert_matches_sql, duck, rows_of_spark
@@ -79,6 +80,22 @@ def test_pagerank_matches_power_iteration(spark, request, which):
         assert got[v] == pytest.approx(r[i], rel=1e-6)
 
 
+def test_pagerank_joins_single_links_only_to_confirm(spark, monkeypatch):
+    # Three users retweet in a circle, 4 retweets 1 twice, 5 only stands alone, and one id is missing.
+    rows = [(1, 2), (2, 3), (3, 1), (1, 3), (1, 4), (1, 4), (2, 4), (5, 5), (None, 1)]
+    joined = []
+    whole = graph.passed_credit
+    monkeypatch.setattr(graph, "passed_credit", lambda *tables: joined.append(1) or whole(*tables))
+    got = dict(rows_of_spark(graph.user_pagerank(spark.createDataFrame(rows, "user_id bigint, subscriber_id bigint"))))
+    assert len(joined) <= 2
+    ids = [1, 2, 3, 4, 5, None]
+    passed = np.full((6, 6), 1 / 6)  # column: from whom
+    for k, shares in {0: {2: 1}, 1: {0: 1}, 2: {0: 1 / 2, 1: 1 / 2}, 3: {0: 2 / 3, 1: 1 / 3}}.items():
+        passed[:, k] = [shares.get(i, 0) for i in range(6)]
+    want = np.linalg.solve(np.eye(6) - 0.85 * passed, np.full(6, 0.15 / 6))
+    assert got == pytest.approx(dict(zip(ids, want)), rel=1e-8)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_components_match_union_find(spark, request, which):
     data_dir = request.getfixturevalue(which)
